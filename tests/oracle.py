@@ -20,10 +20,12 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if v is None:
         return None
     if isinstance(v, float):
