@@ -41,7 +41,7 @@ def _norm(v):
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").isoformat() if v.tzinfo else v.isoformat()
+        return v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     try:
         if pd.isna(v):
             return None
