@@ -20,10 +20,14 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     """Write ``df`` as a CSV folder with a header, replacing earlier output.
 
     Empty strings are quoted so they read back as empty strings, while
-    nulls are written as empty fields and read back as nulls.
+    nulls are written as empty fields and read back as nulls. Blanks around
+    values are kept.
     """
     writer = (df.write.mode("overwrite").option("header", "true")
-              .option("emptyValue", '""').option("nullValue", ""))
+              .option("emptyValue", '""').option("nullValue", "")
+              # Codes may carry meaningful leading or trailing blanks.
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         # Whole-table replacement, whatever the session's partition overwrite mode.
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
@@ -33,7 +37,9 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema bound by header name."""
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("emptyValue", "").option("nullValue", "").csv(path))
+           .option("emptyValue", "").option("nullValue", "")
+           .option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false").csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
