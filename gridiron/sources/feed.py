@@ -140,6 +140,10 @@ INGEST_PLAYS_SQL = "SELECT " + ", ".join(
 
 UPSERT_PLAYS_SQL = f"""
 SELECT {", ".join(PLAY_COLUMNS)}
-FROM (SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY ingested_at DESC) AS _k FROM plays) d
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY play_id
+        ORDER BY ingested_at DESC, {", ".join(f"{c} DESC NULLS LAST" for c in PLAY_COLUMNS
+                                              if c not in ("play_id", "ingested_at"))}) AS _k
+      FROM plays) d
 WHERE _k = 1
 """
