@@ -75,11 +75,25 @@ def training_set(frame: DataFrame, names: list[str] = fe.FEATURE_NAMES,
     total = float(sum(r["n_rows"] * r["weight"] for r in weight_rows))
     table = F.create_map(*[x for r in weight_rows for x in (F.lit(r["label"]), F.lit(r["weight"]))])
     weighted = assembled.withColumn("weight", F.coalesce(table[F.col("label")], F.lit(1.0)))
-    train = weighted.filter(F.col("part") == "train").drop("part").persist(StorageLevel.MEMORY_AND_DISK)
-    test = weighted.filter(F.col("part") == "test").drop("part").persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = sum(r["n_rows"] for r in weight_rows)
+    train = sized(weighted.filter(F.col("part") == "train").drop("part"), n_train)
+    test = sized(weighted.filter(F.col("part") == "test").drop("part"), n_train // 4)
     return TrainingSet(train, test, stats, list(names), total)
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """Cache ``df`` in partitions of about ``ROWS_PER_PARTITION`` rows.
+    Every optimizer iteration is one Spark job over the cached rows, so
+    partitions sized to the data (not to the shuffle setting) keep small
+    fits from paying for hundreds of near-empty tasks per iteration while
+    large fits still spread across the cluster."""
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # ------------------------------------------------------------------ fits
 
 def logistic_estimator(total_weight: float, c: float = 1.0, weighted: bool = True,

@@ -5,18 +5,21 @@ writes the typed plays table partitioned by season, replacing it on rerun.
 
 The current-plays table holds one row per play_id, its latest delivery.
 Merging a batch is idempotent and independent of batch order: the winner
-per play is the greatest (ingested_at, every other column) struct, a total
+per play is the greatest (ingested_at, every other column) in a total
 order, so any sequence of batches covering the same rows converges to the
-same table. The table is partitioned by the game day encoded in the play
-key, so a batch of live and late rows rewrites only the days it touches.
+same table. The table is partitioned by the game month encoded in the
+play key and by a hash bucket of the game key, so a batch of live and late
+rows rewrites only the (month, bucket) partitions it touches; raise the
+bucket count as the table grows to keep each rewrite small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 from gridiron.session import checkpoint_root
 from gridiron.sources import schemas
@@ -28,7 +31,9 @@ MISSING_TOKENS = [
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-DAY_COLUMN = "play_day"
+MONTH_COLUMN = "play_month"
+BUCKET_COLUMN = "game_bucket"
+PARTITION_COLUMNS = [MONTH_COLUMN, BUCKET_COLUMN]
 PLAY_COLUMNS = [f.name for f in schemas.PLAYS.fields]
 
 
@@ -63,24 +68,43 @@ def read_typed_plays(spark: SparkSession, path: str) -> DataFrame:
         *[f.name for f in schemas.TYPED_PLAYS.fields])
 
 
-def play_day(play_id: str = "play_id") -> Column:
-    """Partition key of a play: the game-day prefix of its key (the play key
+def play_month(play_id: str = "play_id") -> Column:
+    """Month partition of a play: the YYYYMM prefix of its key (the play key
     is the game key times 1000 plus the sequence, and the game key starts
     with the game date). It is never null and never changes between
     deliveries of one play, so every version of a play lands together.
     Integer division keeps it exact for keys beyond double precision."""
-    return F.expr(f"`{play_id}` div 10000000000")
+    return F.expr(f"`{play_id}` div 1000000000000")
+
+
+def game_bucket(buckets: int, play_id: str = "play_id") -> Column:
+    """Hash bucket of the game a play belongs to (its key without the
+    sequence), so all plays of a game share a bucket."""
+    return F.pmod(F.xxhash64(F.expr(f"`{play_id}` div 1000")), F.lit(buckets)).cast("int")
+
+
+def with_partitions(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(MONTH_COLUMN, play_month()).withColumn(BUCKET_COLUMN, game_bucket(buckets))
 
 
 def latest_per_play(rows: DataFrame) -> DataFrame:
-    """One row per play_id: the greatest (ingested_at, other columns)."""
+    """One row per play_id: the greatest (ingested_at, other columns).
+
+    Rows are hash-partitioned by play_id and ranked inside each play. Play
+    keys are nearly unique (only repeats and corrections share one), so a
+    map-side combine would save almost nothing; the ranking keeps every
+    task's work proportional to its share of plays. The order is total
+    (nulls lowest, as in a struct comparison), so ties between different
+    rows resolve the same way in every run and batch order.
+    """
     others = [c for c in PLAY_COLUMNS if c not in ("play_id", "ingested_at")]
-    best = F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in others])).alias("v")
-    out = rows.groupBy("play_id").agg(best)
-    return out.select("play_id", *[F.col(f"v.{c}").alias(c) for c in PLAY_COLUMNS if c != "play_id"])
+    order = [F.desc_nulls_last("ingested_at"), *[F.desc_nulls_last(c) for c in others]]
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("play_id").orderBy(*order)))
+    return ranked.filter(F.col("_rank") == 1).select(*PLAY_COLUMNS)
 
 
-CURRENT_SCHEMA = T.StructType(schemas.PLAYS.fields + [T.StructField(DAY_COLUMN, T.LongType())])
+CURRENT_SCHEMA = T.StructType(schemas.PLAYS.fields + [
+    T.StructField(MONTH_COLUMN, T.LongType()), T.StructField(BUCKET_COLUMN, T.IntegerType())])
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -91,29 +115,41 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_plays(spark: SparkSession, batch: DataFrame, table_path: str) -> list[int]:
+def write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (month, bucket) partitions present in ``df``."""
+    (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
+def merge_plays(spark: SparkSession, batch: DataFrame, table_path: str,
+                buckets: int = 1) -> DataFrame:
     """Merge feed rows into the current-plays table at ``table_path``.
 
-    Only the game days the batch touches are read and rewritten (dynamic
-    partition overwrite). The merged days are checkpointed to the shared
-    checkpoint folder before the write, so the write never reads the files
-    it replaces. Returns the touched days.
+    Only the (month, bucket) partitions the batch touches are read and
+    rewritten (dynamic partition overwrite). When the table already exists,
+    the merged partitions are checkpointed to the shared checkpoint folder
+    before the write, so the write never reads the files it replaces.
+    ``buckets`` must stay the same for the life of a table. Returns the
+    touched partitions as a small DataFrame.
     """
     checkpoint_root(spark)
-    batch = batch.select(*PLAY_COLUMNS).withColumn(DAY_COLUMN, play_day())
-    days = [r[0] for r in batch.select(DAY_COLUMN).distinct().collect()]
-    if not days:
-        return []
+    batch = batch.select(*PLAY_COLUMNS)
+    # Only the key column is read to find the touched partitions.
+    touched = (with_partitions(batch.select("play_id"), buckets).select(*PARTITION_COLUMNS)
+               .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    months = [r[0] for r in touched.select(MONTH_COLUMN).distinct().collect()]  # bounded: months
+    if not months:
+        return touched
     stored = _stored(spark, table_path)
-    if stored is not None:
-        current = stored.filter(F.col(DAY_COLUMN).isin(days))
-        rows = current.select(*PLAY_COLUMNS).unionByName(batch.select(*PLAY_COLUMNS))
+    if stored is None:
+        merged = with_partitions(latest_per_play(batch), buckets)
     else:
-        rows = batch.select(*PLAY_COLUMNS)
-    merged = latest_per_play(rows).withColumn(DAY_COLUMN, play_day()).checkpoint(eager=True)
-    (merged.repartition(DAY_COLUMN).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(table_path))
-    return days
+        current = (stored.filter(F.col(MONTH_COLUMN).isin(months))
+                   .join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi"))
+        rows = current.select(*PLAY_COLUMNS).unionByName(batch)
+        merged = with_partitions(latest_per_play(rows), buckets).checkpoint(eager=True)
+    write_partitions(merged, table_path)
+    return touched
 
 
 def read_current_plays(spark: SparkSession, table_path: str) -> DataFrame:
