@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from gridiron.operators import boxscore as box
 from gridiron.operators import features as fe
@@ -12,12 +13,20 @@ from gridiron.operators import seasons as sea
 from gridiron.sources.tables import read_plays
 
 
-def feature_frame(spark: SparkSession, data_dir: str, seed: int = fe.SPLIT_SEED) -> DataFrame:
-    """game_id, label, features and part of every real game."""
-    games = box.team_games(read_plays(spark, data_dir))
+def live_tables(spark: SparkSession, data_dir: str,
+                seed: int = fe.SPLIT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Box scores (persisted, as both the profiles and the matchups read
+    them), season profiles, and the feature frame of every real game
+    (game_id, label, features, part)."""
+    games = box.team_games(read_plays(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     profiles = sea.team_seasons(games)
     mf = mu.matchup_features(mu.matchups(games), profiles)
-    return fe.with_part(fe.feature_matrix(mf), seed)
+    return games, profiles, fe.with_part(fe.feature_matrix(mf), seed)
+
+
+def feature_frame(spark: SparkSession, data_dir: str, seed: int = fe.SPLIT_SEED) -> DataFrame:
+    """game_id, label, features and part of every real game."""
+    return live_tables(spark, data_dir, seed)[2]
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

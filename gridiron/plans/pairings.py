@@ -4,6 +4,7 @@ round-robin matchups."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from gridiron.operators import boxscore as box
 from gridiron.operators import matchups as mu
@@ -12,10 +13,18 @@ from gridiron.sources.tables import read_plays, read_requests
 
 
 def _games_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    games = box.team_games(read_plays(spark, data_dir))
+    """Box scores (persisted: both the profiles and the matchups read them,
+    and a second scan of the plays would cost far more than keeping one row
+    per team-game) and the season profiles built from them."""
+    games = box.team_games(read_plays(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     return games, sea.team_seasons(games)
 
 
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season profiles alone (the box scores are read once)."""
+    return sea.team_seasons(box.team_games(read_plays(spark, data_dir)))
+
+
 def game_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams of each game numbered alphabetically (side 1 is A)."""
     return mu.game_sides(box.team_games(read_plays(spark, data_dir)))
@@ -45,30 +54,30 @@ def matchup_features_any_season(spark: SparkSession, data_dir: str) -> DataFrame
 
 def random_opponents(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every team-season against one randomly drawn team-season of another team."""
-    _, profiles = _games_and_profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
     return mu.random_opponents(profiles, seed=seed)
 
 
 def best_team_candidates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The ten best team-seasons, each against a random other one of the ten."""
-    _, profiles = _games_and_profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
     best = sea.best_teams(profiles)
     return mu.random_opponents(best, seed=seed, columns=("win_rate",))
 
 
 def hypothetical_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested team pairs with both teams' profiles side by side by rank."""
-    _, profiles = _games_and_profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
     return mu.hypothetical_matchup(read_requests(spark, data_dir), profiles)
 
 
 def round_robin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of different teams within each season."""
-    _, profiles = _games_and_profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
     return mu.round_robin(profiles)
 
 
 def stat_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side A minus side B of season measures over same-season pairs."""
-    _, profiles = _games_and_profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
     return mu.stat_differentials(profiles)

@@ -12,7 +12,7 @@ from gridiron.operators import features as fe
 from gridiron.operators import models as mo
 from gridiron.operators import scoring as sc
 from gridiron.operators import seasons as sea
-from gridiron.plans.features import feature_frame
+from gridiron.plans.features import feature_frame, live_tables
 from gridiron.sources.tables import read_plays, read_requests
 
 
@@ -41,9 +41,9 @@ def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the what-if requests with the freshly fitted live model."""
-    ts = live_training_set(spark, data_dir)
+    _, profiles, frame = live_tables(spark, data_dir)
+    ts = mo.training_set(frame, handle_invalid=ON_NULL_FEATURE)
     model = mo.as_linear_model(mo.fit_logistic(ts), ts)
-    profiles = sea.team_seasons(box.team_games(read_plays(spark, data_dir)))
     return sc.score_requests(read_requests(spark, data_dir), profiles, model)
 
 
