@@ -15,6 +15,8 @@ bucket count as the table grows to keep each rewrite small.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,7 +109,7 @@ CURRENT_SCHEMA = T.StructType(schemas.PLAYS.fields + [
     T.StructField(MONTH_COLUMN, T.LongType()), T.StructField(BUCKET_COLUMN, T.IntegerType())])
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored current-plays table, or None before the first merge."""
     try:
         return spark.read.schema(CURRENT_SCHEMA).parquet(path)
@@ -115,22 +117,30 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the (month, bucket) partitions present in ``df``."""
-    (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
+def write_partitions(df: DataFrame, path: str, columns: list[str] = PARTITION_COLUMNS) -> None:
+    """Replace the partitions present in ``df``."""
+    (df.repartition(*columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
-def merge_plays(spark: SparkSession, batch: DataFrame, table_path: str,
-                buckets: int = 1) -> DataFrame:
-    """Merge feed rows into the current-plays table at ``table_path``.
+@dataclass
+class Merge:
+    """A merge computed but not yet written: the touched (month, bucket)
+    partitions, their merged rows, and the previous versions of the
+    batch's plays (empty for a new table)."""
 
-    Only the (month, bucket) partitions the batch touches are read and
-    rewritten (dynamic partition overwrite). When the table already exists,
-    the merged partitions are checkpointed to the shared checkpoint folder
-    before the write, so the write never reads the files it replaces.
-    ``buckets`` must stay the same for the life of a table. Returns the
-    touched partitions as a small DataFrame.
+    touched: DataFrame
+    merged: DataFrame | None
+    previous: DataFrame | None
+
+
+def plan_merge(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 1,
+               keep_previous: bool = False) -> Merge:
+    """Compute the merge of ``batch`` into the table without writing it.
+
+    When the table exists, the merged partitions (and, on request, the
+    previous versions of the batch's plays) are checkpointed to the shared
+    checkpoint folder, so later writes never read the files they replace.
     """
     checkpoint_root(spark)
     batch = batch.select(*PLAY_COLUMNS)
@@ -139,17 +149,34 @@ def merge_plays(spark: SparkSession, batch: DataFrame, table_path: str,
                .distinct().persist(StorageLevel.MEMORY_AND_DISK))
     months = [r[0] for r in touched.select(MONTH_COLUMN).distinct().collect()]  # bounded: months
     if not months:
-        return touched
-    stored = _stored(spark, table_path)
+        return Merge(touched, None, None)
+    stored = stored_current(spark, table_path)
     if stored is None:
-        merged = with_partitions(latest_per_play(batch), buckets)
-    else:
-        current = (stored.filter(F.col(MONTH_COLUMN).isin(months))
-                   .join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi"))
-        rows = current.select(*PLAY_COLUMNS).unionByName(batch)
-        merged = with_partitions(latest_per_play(rows), buckets).checkpoint(eager=True)
-    write_partitions(merged, table_path)
-    return touched
+        merged = with_partitions(latest_per_play(batch), buckets).persist(StorageLevel.MEMORY_AND_DISK)
+        return Merge(touched, merged, None)
+    current = (stored.filter(F.col(MONTH_COLUMN).isin(months))
+               .join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").select(*PLAY_COLUMNS))
+    previous = None
+    if keep_previous:
+        keys = batch.select("play_id").distinct()
+        previous = current.join(keys, "play_id", "left_semi").checkpoint(eager=True)
+    merged = with_partitions(latest_per_play(current.unionByName(batch)), buckets).checkpoint(eager=True)
+    return Merge(touched, merged, previous)
+
+
+def merge_plays(spark: SparkSession, batch: DataFrame, table_path: str,
+                buckets: int = 1) -> DataFrame:
+    """Merge feed rows into the current-plays table at ``table_path``.
+
+    Only the (month, bucket) partitions the batch touches are read and
+    rewritten (dynamic partition overwrite). ``buckets`` must stay the same
+    for the life of a table. Returns the touched partitions.
+    """
+    plan = plan_merge(spark, batch, table_path, buckets)
+    if plan.merged is not None:
+        write_partitions(plan.merged, table_path)
+        plan.merged.unpersist()
+    return plan.touched
 
 
 def read_current_plays(spark: SparkSession, table_path: str) -> DataFrame:

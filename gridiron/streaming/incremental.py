@@ -71,6 +71,8 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
     recomputed = box.team_games(seen.join(touched, "game_id", "left_semi"))
 
     stored = _read(spark, paths["games"], schemas.TEAM_GAMES)
+    if stored is not None:
+        stored = stored.filter(F.col("game_id").isNotNull())
     if stored is None:
         games = recomputed
         touched_seasons = None
@@ -83,12 +85,21 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
             in_touched = in_touched | F.col("season").isNull()
         keep = stored.filter(in_touched).join(touched, "game_id", "left_anti")
         games = keep.unionByName(recomputed)
-    games = games.select(*[f.name for f in schemas.TEAM_GAMES.fields]).checkpoint(eager=True)
+    games = games.select(*[f.name for f in schemas.TEAM_GAMES.fields])
+    if touched_seasons is not None:
+        # A key-less row per touched season makes dynamic overwrite replace a
+        # season even when its last game moved away; readers skip it.
+        marks = spark.createDataFrame([(x,) for x in touched_seasons], "season int")
+        games = games.unionByName(marks.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TEAM_GAMES.fields
+              if f.name != "season"], "season"))
+    games = games.checkpoint(eager=True)
     (games.repartition("season").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
      .partitionBy("season").parquet(paths["games"]))
 
-    all_games = spark.read.schema(schemas.TEAM_GAMES).parquet(paths["games"])
+    all_games = (spark.read.schema(schemas.TEAM_GAMES).parquet(paths["games"])
+                 .filter(F.col("game_id").isNotNull()))
     if touched_seasons is not None:
         all_games = all_games.filter(F.col("season").isin(
             [s for s in touched_seasons if s is not None]))
