@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from gridiron.operators import boxscore as box
 from gridiron.operators import seasons as sea
@@ -67,7 +68,14 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
         return False
     seen = seen.filter(F.col("ingested_at") <= F.lit(new_mark))
 
-    touched = fresh.filter(F.col("game_id").isNotNull()).select("game_id").distinct()
+    touched = (fresh.filter(F.col("game_id").isNotNull()).select("game_id").distinct()
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    bounds = touched.agg(F.min("game_id").alias("lo"), F.max("game_id").alias("hi")).first()
+    if bounds["lo"] is not None:
+        # A superset filter on the key range reaches the Parquet scan, where
+        # min/max statistics skip row groups of other periods (the feed
+        # arrives roughly in time order and game keys start with the date).
+        seen = seen.filter(F.col("game_id").between(bounds["lo"], bounds["hi"]))
     recomputed = box.team_games(seen.join(touched, "game_id", "left_semi"))
 
     stored = _read(spark, paths["games"], schemas.TEAM_GAMES)
@@ -115,6 +123,7 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
 
     spark.createDataFrame([(new_mark,)], "ingested_at timestamp").write.mode("overwrite").parquet(
         paths["mark"])
+    touched.unpersist()
     return True
 
 
