@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.ranking import small_positions
 from gridiron.operators.boxscore import TEAM_GAMES_SQL
+from gridiron.sources.feed import UPSERT_PLAYS_SQL
 
 # The fifteen averaged measures of a season profile, in output order.
 PROFILE_MEASURES = [
@@ -194,3 +195,10 @@ SELECT game_id, team, punts_blocked,
        CAST(row_number() OVER (ORDER BY punts_blocked DESC, game_id, team) AS INTEGER) AS position
 FROM head
 """
+
+# Box scores and profiles over each play's latest delivery: the same
+# statements over the plays with repeats and superseded versions removed.
+TEAM_GAMES_CURRENT_SQL = TEAM_GAMES_SQL.replace("FROM plays", f"FROM ({UPSERT_PLAYS_SQL}) current_plays")
+
+TEAM_SEASONS_CURRENT_SQL = TEAM_SEASONS_SQL.replace(
+    f"FROM ({TEAM_GAMES_SQL}) tg", f"FROM ({TEAM_GAMES_CURRENT_SQL}) tg")

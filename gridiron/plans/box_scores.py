@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridiron.operators import boxscore as box
 from gridiron.operators import seasons as sea
 from gridiron.functions import columns as C
+from gridiron.sources.feed import latest_per_play
 from gridiron.sources.tables import read_plays
 
 
@@ -122,3 +123,15 @@ def distinct_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_blocked_punts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among the first 10,000 team-games, most blocked punts first."""
     return sea.most_blocked_punts(_team_games(spark, data_dir))
+
+
+def team_games_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box scores over each play's latest delivery: identical repeats count
+    once and a correction replaces the version it corrects (the batch
+    counterpart of the live box scores)."""
+    return box.team_games(latest_per_play(read_plays(spark, data_dir)))
+
+
+def team_seasons_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season profiles over each play's latest delivery."""
+    return sea.team_seasons(team_games_current(spark, data_dir))

@@ -210,3 +210,60 @@ FROM (SELECT *, row_number() OVER (
       FROM plays) d
 WHERE _k = 1
 """
+
+
+# Column headers of play-by-play CSV exports and the play columns they fill.
+CSV_HEADERS = {
+    "GameID": "game_id",
+    "Date": "game_date",
+    "Season": "season",
+    "qtr": "quarter",
+    "posteam": "team",
+    "PlayType": "play_type",
+    "Yards.Gained": "yards_gained",
+    "RushAttempt": "rush_attempt",
+    "PassAttempt": "pass_attempt",
+    "PassOutcome": "pass_outcome",
+    "ReturnResult": "return_result",
+    "PuntResult": "punt_result",
+    "FieldGoalResult": "field_goal_result",
+    "PenalizedTeam": "penalized_team",
+    "Penalty.Yards": "penalty_yards",
+    "Touchdown": "touchdown",
+    "InterceptionThrown": "interception",
+    "Fumble": "fumble",
+    "Sack": "sack",
+    "Safety": "safety",
+    "FirstDown": "first_down",
+    "PosTeamScore": "team_score",
+    "DefTeamScore": "opp_score",
+}
+
+
+def read_feed_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
+    """Read a headed play-by-play CSV export into the plays schema.
+
+    Every field is read as text and bound by header name: export headers
+    are renamed with ``headers`` (default ``CSV_HEADERS``; headers already
+    in the plays schema keep their name), missing-value tokens become nulls
+    and each column is cast to its declared type (a value that does not
+    parse becomes null). Plays columns the file lacks are null; extra
+    columns are ignored.
+    """
+    headers = CSV_HEADERS if headers is None else headers
+    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .csv(path))
+    source = {}
+    for name in raw.columns:
+        target = headers.get(name, name)
+        source.setdefault(target, name)
+    cols = []
+    for f in schemas.PLAYS.fields:
+        if f.name in source:
+            text = F.col(f"`{source[f.name]}`")
+            value = F.when(text.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
+            cols.append(value.try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)

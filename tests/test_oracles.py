@@ -83,6 +83,8 @@ CASES = {
     "profile_nulls": (storage.profile_nulls, profile_ops.PROFILE_NULLS_SQL),
     "plays_per_quarter": (storage.plays_per_quarter, profile_ops.PLAYS_PER_QUARTER_SQL),
     "incremental_team_seasons": (live.incremental_team_seasons, season_ops.TEAM_SEASONS_SQL),
+    "team_games_current": (box_scores.team_games_current, season_ops.TEAM_GAMES_CURRENT_SQL),
+    "team_seasons_current": (box_scores.team_seasons_current, season_ops.TEAM_SEASONS_CURRENT_SQL),
 }
 
 

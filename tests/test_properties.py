@@ -187,3 +187,25 @@ def test_season_filter_reaches_the_scan(spark, sf001):
     plan = _plan(box.team_games(plays))
     assert "LessThanOrEqual(season,2011)" in plan
 
+
+
+def test_csv_export_headers_bind_by_name(spark):
+    # A made-up export: original headers in a shuffled order, an extra
+    # column, missing-value tokens and a value with surrounding blanks.
+    text = (
+        "Yards.Gained,posteam,Extra,GameID,PassOutcome,Season,Penalty.Yards,Date\n"
+        "12,AAA,x,7,Complete,2009,NA,2009-09-13\n"
+        "NaN, BBB ,y,7,#N/A,2009,5,\n"
+    )
+    folder = tempfile.mkdtemp(prefix="feed-csv-", dir="/tmp")
+    with open(os.path.join(folder, "plays.csv"), "w") as fh:
+        fh.write(text)
+    rows = feed.read_feed_csv(spark, folder).orderBy("team").collect()
+    assert [r["team"] for r in rows] == [" BBB ", "AAA"]
+    first, second = rows[1], rows[0]
+    assert (first["yards_gained"], first["game_id"], first["pass_outcome"], first["penalty_yards"]) == \
+        (12, 7, "Complete", None)
+    assert first["game_date"] == "2009-09-13" and first["season"] == 2009
+    assert (second["yards_gained"], second["pass_outcome"], second["penalty_yards"], second["game_date"]) == \
+        (None, None, 5, None)
+    assert second["play_id"] is None and second["ingested_at"] is None
