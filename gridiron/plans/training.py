@@ -12,6 +12,7 @@ from gridiron.operators import features as fe
 from gridiron.operators import models as mo
 from gridiron.operators import scoring as sc
 from gridiron.operators import seasons as sea
+from gridiron.operators import variants as va
 from gridiron.plans.features import feature_frame, live_tables
 from gridiron.sources.tables import read_plays, read_requests
 
@@ -166,3 +167,32 @@ def box_score_classifier(spark: SparkSession, data_dir: str,
         row = row.withColumn("depth", F.lit(d))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def variant_comparison(spark: SparkSession, data_dir: str,
+                       variants: tuple[va.Variant, ...] = va.VARIANTS) -> DataFrame:
+    """Fit the logistic model and the tree of each preset (live, legacy,
+    exploration) and report their test accuracy at the preset's threshold,
+    with the feature count and part sizes."""
+    plays = read_plays(spark, data_dir)
+    frames = []
+    for v in variants:
+        games = va.box_scores(plays, v).persist(StorageLevel.MEMORY_AND_DISK)
+        names = va.feature_names(v)
+        ts = mo.training_set(va.feature_frame(games, v), names=names, handle_invalid=ON_NULL_FEATURE)
+        fitted = {
+            "logistic": mo.logistic_estimator(ts.total_weight, weighted=v.weighted_logistic).fit(ts.train),
+            "tree": mo.fit_tree(ts, depth=v.tree_depth),
+        }
+        for name, model in fitted.items():
+            decided = model.transform(ts.test).select("label", va.decision(v.threshold).alias("pred"))
+            frames.append(decided.agg(
+                F.count(F.lit(1)).alias("n_test"),
+                F.avg((F.col("pred") == F.col("label")).cast("double")).alias("test_accuracy"))
+                .select(F.lit(v.name).alias("variant"), F.lit(name).alias("model"),
+                        F.lit(len(names)).alias("n_features"), F.lit(v.threshold).alias("threshold"),
+                        F.lit(ts.train.count()).cast("bigint").alias("n_train"), "n_test", "test_accuracy"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -103,3 +103,15 @@ def test_kernel_svm_probabilities_are_calibrated_to_the_margin(spark):
     agree = sum(1 for r in rows if (r["proba_a_wins"] >= 0.5) == (r["prediction"] == 1))
     assert agree / len(rows) > 0.9
     assert scored.filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_presets_have_their_feature_sets(spark, sf001):
+    from gridiron.operators import variants as va
+    assert len(va.feature_names(va.LIVE)) == 24
+    assert len(va.feature_names(va.LEGACY)) == 26
+    assert len(va.feature_names(va.EXPLORATION)) == 28
+    rows = training.variant_comparison(spark, sf001).collect()
+    assert {(r["variant"], r["model"]) for r in rows} == {
+        (v, m) for v in ("live", "legacy", "exploration") for m in ("logistic", "tree")}
+    for r in rows:
+        assert 0.0 <= r["test_accuracy"] <= 1.0 and r["n_test"] > 0
