@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridiron.functions.ranking import small_positions
+from gridiron.functions.ranking import bounded_broadcast, small_positions
 from gridiron.operators.boxscore import TEAM_GAMES_SQL
 from gridiron.sources.feed import UPSERT_PLAYS_SQL
 
@@ -73,12 +73,12 @@ def season_wins_per_game(team_games: DataFrame) -> DataFrame:
     Computed as a keyed aggregate joined back on (team, season) rather than a
     window partitioned by team: a team holding a large share of all games
     would otherwise put its whole history into one window task. The season
-    table is bounded by teams times seasons, so it is broadcast.
+    table is bounded by teams times seasons; it is broadcast after a count.
     """
     games = team_games.filter(F.col("season").isNotNull())
     totals = games.groupBy(*SEASON_KEYS).agg(
         F.coalesce(F.sum("won"), F.lit(0)).cast("bigint").alias("season_wins"))
-    out = games.join(F.broadcast(totals), SEASON_KEYS)
+    out = games.join(bounded_broadcast(totals, 1_000_000), SEASON_KEYS)
     return out.select("game_id", "team", "season", "won", "season_wins")
 
 
