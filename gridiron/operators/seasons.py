@@ -8,7 +8,7 @@ while anything at game grain is aggregated by key with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.functions.ranking import bounded_broadcast, small_positions

@@ -11,7 +11,6 @@ from gridiron.operators import explain as ex
 from gridiron.operators import features as fe
 from gridiron.operators import models as mo
 from gridiron.operators import scoring as sc
-from gridiron.operators import seasons as sea
 from gridiron.operators import variants as va
 from gridiron.plans.features import feature_frame, live_tables
 from gridiron.sources.tables import read_plays, read_requests
