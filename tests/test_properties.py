@@ -16,7 +16,7 @@ from gridiron.operators import boxscore as box
 from gridiron.operators import features as fe
 from gridiron.operators import matchups as mu
 from gridiron.operators import seasons as sea
-from gridiron.plans import box_scores, features, pairings, storage
+from gridiron.plans import box_scores, features, pairings, requests, score_log, storage
 from gridiron.sources import feed
 from gridiron.sources.tables import read_plays
 from gridiron.streaming import incremental
@@ -168,7 +168,9 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [box_scores.team_games, box_scores.team_seasons, pairings.matchups,
-                                 pairings.matchup_features, features.feature_matrix])
+                                 pairings.matchup_features, features.feature_matrix,
+                                 pairings.hypothetical_matchup, requests.score_requests,
+                                 requests.ranked_predictions, score_log.roc_curve])
 def test_relational_plans_are_jvm_only(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -209,3 +211,9 @@ def test_csv_export_headers_bind_by_name(spark):
     assert (second["yards_gained"], second["pass_outcome"], second["penalty_yards"], second["game_date"]) == \
         (None, None, 5, None)
     assert second["play_id"] is None and second["ingested_at"] is None
+
+
+def test_stored_model_scoring_broadcasts_the_profiles(spark, sf001):
+    plan = _plan(requests.score_requests(spark, sf001))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in plan
