@@ -48,6 +48,15 @@ def split_part(key: str | Column = "game_id", seed: int = SPLIT_SEED,
     return F.when(F.pmod(h, F.lit(100)) < test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
+CALIBRATION_FOLDS = 3
+
+
+def calibration_fold() -> Column:
+    """A seeded fold per game; each fold's margins come from a classifier
+    fitted on the others."""
+    return F.pmod(C.seeded_hash("calibration", SPLIT_SEED, "game_id"), F.lit(CALIBRATION_FOLDS)).cast("int")
+
+
 def holdout_split(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return features.select("game_id", split_part("game_id", seed).alias("part"))
 
@@ -107,11 +116,6 @@ def class_weights(train: DataFrame) -> DataFrame:
                          (total.cast("double") / (F.lit(2.0) * F.col("n_rows"))).alias("weight"))
 
 
-def with_class_weight(train: DataFrame, weights: DataFrame, name: str = "weight") -> DataFrame:
-    """Attach each row's class weight (the weight table has one row per label)."""
-    return train.join(F.broadcast(weights.select("label", F.col("weight").alias(name))), "label")
-
-
 def team_levels(team_games: DataFrame) -> list[str]:
     """Distinct team codes in ascending binary order; bounded by the code
     cardinality."""

@@ -173,11 +173,11 @@ def roc_auc(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
     outscores a negative with ties counting one half; null without both
     classes."""
     cum = _cumulative(threshold_counts(scores), buckets)
-    area = F.col("neg") * (F.col("tp") - F.col("pos") * F.lit(0.5))
+    area = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") * F.lit(0.5))
     out = cum.groupBy("model_id").agg(F.sum(area).alias("_area"), F.first("P").alias("P"),
                                       F.first("N").alias("N"))
     return out.select("model_id", F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                         F.col("_area") / (F.col("P") * F.col("N")).cast("double"))
+                                         F.col("_area") / (F.col("P").cast("double") * F.col("N")))
                       .alias("auc"))
 
 
@@ -196,7 +196,7 @@ def approx_roc_auc(scores: DataFrame, bins: int = APPROX_AUC_BINS) -> DataFrame:
         F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") * F.lit(0.5))).alias("_area"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return out.select("model_id", F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                         F.col("_area") / (F.col("P") * F.col("N")).cast("double"))
+                                         F.col("_area") / (F.col("P").cast("double") * F.col("N")))
                       .alias("auc"))
 
 

@@ -50,26 +50,21 @@ class TrainingSet:
     total_weight: float
 
 
-def assemble_features(df: DataFrame, names: list[str], source: str, handle_invalid: str) -> DataFrame:
-    cols = [F.col(source)[k].alias(f"_x{k}") for k in range(len(names))]
-    wide = df.select("game_id", "label", "part", *cols)
-    assembler = VectorAssembler(inputCols=[f"_x{k}" for k in range(len(names))],
-                                outputCol="features", handleInvalid=handle_invalid)
-    return assembler.transform(wide).select("game_id", "label", "part", "features")
+def assemble_features(df: DataFrame, source: str) -> DataFrame:
+    """The array ``source``, without nulls, as the vector that fits take."""
+    return df.select("game_id", "label", "part", array_to_vector(F.col(source)).alias("features"))
 
 
-def training_set(frame: DataFrame, names: list[str] = fe.FEATURE_NAMES,
-                 handle_invalid: str = "error") -> TrainingSet:
+def training_set(frame: DataFrame, names: list[str] = fe.FEATURE_NAMES) -> TrainingSet:
     """Standardize ``frame`` (game_id, label, features array, part) with the
     training part's statistics and attach balanced class weights.
 
-    A null feature makes the fit fail (``handle_invalid='error'``) rather
-    than silently dropping the row; ``'skip'`` drops such rows instead.
+    No row is left out: a null feature becomes 0, the training mean.
     """
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     stats = fe.collect_stats(fe.standardize_stats(frame.filter(F.col("part") == "train"), names))
-    scaled = frame.select("game_id", "label", "part", fe.scaled_array(stats).alias("scaled"))
-    assembled = assemble_features(scaled, names, "scaled", handle_invalid)
+    filled = F.transform(fe.scaled_array(stats), lambda x: F.coalesce(x, F.lit(0.0)))
+    assembled = assemble_features(frame.withColumn("scaled", filled), "scaled")
     weights = fe.class_weights(assembled.filter(F.col("part") == "train"))
     weight_rows = weights.collect()  # one row per label
     total = float(sum(r["n_rows"] * r["weight"] for r in weight_rows))
@@ -148,7 +143,7 @@ def fit_tree(ts: TrainingSet, depth: int = 4, weighted: bool = True, seed: int =
     return tree_estimator(depth, weighted, seed).fit(ts.train)
 
 
-def fit_mlp(ts: TrainingSet, hidden: tuple[int, ...] = (32, 16), seed: int = 42, max_iter: int = 200):
+def fit_mlp(ts: TrainingSet, hidden: tuple[int, ...] = (32, 16), seed: int = 42, max_iter: int = 1000):
     layers = [len(ts.names), *hidden, 2]
     est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=layers,
                                          seed=seed, maxIter=max_iter, blockSize=128)
@@ -199,21 +194,31 @@ def random_fourier_features(df: DataFrame, weights: np.ndarray, offsets: np.ndar
 
 def fit_kernel_svm(ts: TrainingSet, n_components: int = 200, gamma: float | None = None,
                    seed: int = 42, max_iter: int = 100) -> KernelSvmModel:
-    """Approximate RBF support-vector classifier with calibrated
-    probabilities. ``gamma`` defaults to 1 / d, the usual scale for
+    """Approximate RBF support-vector classifier with probabilities
+    calibrated on margins of games that the classifier had not seen. ``gamma`` defaults to 1 / d, the usual scale for
     standardized inputs."""
     d = len(ts.names)
     gamma = gamma if gamma is not None else 1.0 / d
     rng = np.random.default_rng(seed)
     weights = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_components, d))
     offsets = rng.uniform(0.0, 2.0 * math.pi, size=n_components)
-    train = random_fourier_features(ts.train, weights, offsets).persist(StorageLevel.MEMORY_AND_DISK)
-    n = train.count()
-    svm = LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / max(n, 1),
-                    maxIter=max_iter, standardization=False).fit(train)
-    margins = svm.transform(train).select(
-        "label", vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
-    margins = VectorAssembler(inputCols=["margin"], outputCol="margin_vec").transform(margins)
+    train = random_fourier_features(ts.train, weights, offsets).withColumn(
+        "fold", fe.calibration_fold()).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fitted(rows: DataFrame):
+        return LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / max(rows.count(), 1),
+                         maxIter=max_iter, standardization=False).fit(rows)
+
+    svm = fitted(train)
+    held_out = None
+    for fold in range(fe.CALIBRATION_FOLDS):
+        seen, unseen = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
+        if seen.select("label").distinct().count() < 2:
+            continue
+        part = fitted(seen).transform(unseen).select(
+            "label", vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
+        held_out = part if held_out is None else held_out.unionByName(part)
+    margins = held_out.withColumn("margin_vec", array_to_vector(F.array("margin")))
     platt = LogisticRegression(featuresCol="margin_vec", labelCol="label", regParam=0.0,
                                maxIter=100).fit(margins)
     train.unpersist()

@@ -22,7 +22,6 @@ from gridiron.operators import models as mo
 from gridiron.operators import profile as pr
 from gridiron.operators import scoring as sc
 from gridiron.operators import seasons as sea
-from gridiron.plans.training import ON_NULL_FEATURE
 from gridiron.session import data_tag, work_path
 from gridiron.sources.tables import read_plays
 
@@ -63,7 +62,7 @@ class LiveRun:
         self.profiles = sea.team_seasons(self.games).persist(StorageLevel.MEMORY_AND_DISK)
         matchups = mu.matchups(self.games)
         frame = fe.with_part(fe.feature_matrix(mu.matchup_features(matchups, self.profiles)), seed)
-        self.ts = mo.training_set(frame, handle_invalid=ON_NULL_FEATURE)
+        self.ts = mo.training_set(frame)
         self.models = {
             "tree": mo.fit_tree(self.ts),
             "logistic": mo.fit_logistic(self.ts),
@@ -139,7 +138,7 @@ def exploration_run(spark: SparkSession, data_dir: str, cutoff: int = 2011, seed
     matchups = mu.matchups(games).persist(StorageLevel.MEMORY_AND_DISK)
     early = mu.season_slice(matchups, cutoff)
     frame = fe.with_part(fe.feature_matrix(mu.matchup_features(early, profiles)), seed)
-    ts = mo.training_set(frame, handle_invalid=ON_NULL_FEATURE)
+    ts = mo.training_set(frame)
     logistic = mo.fit_logistic(ts)
     tree = mo.fit_tree(ts)
     early_model = mo.as_linear_model(logistic, ts, threshold=0.5)

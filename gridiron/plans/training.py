@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from gridiron.operators import boxscore as box
 from gridiron.operators import explain as ex
+from gridiron.functions.ranking import global_positions
 from gridiron.operators import features as fe
+from gridiron.operators import metrics as me
 from gridiron.operators import models as mo
 from gridiron.operators import scoring as sc
 from gridiron.operators import variants as va
@@ -16,16 +20,9 @@ from gridiron.plans.features import feature_frame, live_tables
 from gridiron.sources.tables import read_plays, read_requests
 
 
-# Games whose profile lacks a measure (a stray team code that never passed
-# has no completion rate) cannot be fed to the solvers; the jobs leave them
-# out instead of failing. Use handle_invalid="error" to fail on them.
-ON_NULL_FEATURE = "skip"
-
-
-def live_training_set(spark: SparkSession, data_dir: str,
-                      handle_invalid: str = ON_NULL_FEATURE) -> mo.TrainingSet:
+def live_training_set(spark: SparkSession, data_dir: str) -> mo.TrainingSet:
     """Standardized, weighted 80/20 split of every real game."""
-    return mo.training_set(feature_frame(spark, data_dir), handle_invalid=handle_invalid)
+    return mo.training_set(feature_frame(spark, data_dir))
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +39,7 @@ def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the what-if requests with the freshly fitted live model."""
     _, profiles, frame = live_tables(spark, data_dir)
-    ts = mo.training_set(frame, handle_invalid=ON_NULL_FEATURE)
+    ts = mo.training_set(frame)
     model = mo.as_linear_model(mo.fit_logistic(ts), ts)
     return sc.score_requests(read_requests(spark, data_dir), profiles, model)
 
@@ -94,6 +91,34 @@ def model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumn("is_default", F.col("model") == F.lit("logistic"))
 
 
+def fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four live fits side by side: games used and accuracy on both
+    parts. Every game counts for every model."""
+    ts = live_training_set(spark, data_dir)
+    rows = [mo.fit_summary(name, model, ts) for name, model in _suite(ts).items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def live_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the fitted live model, one per held-out game."""
+    ts = live_training_set(spark, data_dir)
+    scores = mo.scored(mo.fit_logistic(ts), ts.test, "logistic")
+    points = me.roc_curve(scores).select(F.col("threshold").alias("proba_a_wins"), "fpr", "tpr")
+    placed = global_positions(scores, [F.desc("proba_a_wins"), F.asc("game_id")])
+    return placed.join(points, "proba_a_wins").select("game_id", "label", "proba_a_wins", "fpr", "tpr", "position")
+
+
+def kernel_svm_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin, class and calibrated probability of every game."""
+    ts = live_training_set(spark, data_dir)
+    model = mo.fit_kernel_svm(ts)
+    parts = [model.transform(rows).withColumn("part", F.lit(part))
+             for part, rows in (("train", ts.train), ("test", ts.test))]
+    return parts[0].unionByName(parts[1]).select(
+        "game_id", "part", "label", "margin", (F.col("margin") > 0).cast("int").alias("prediction"),
+        mo.positive_probability().alias("proba_a_wins"))
+
+
 def model_accuracy_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-part accuracy of each of the four fitted models."""
     ts = live_training_set(spark, data_dir)
@@ -145,21 +170,16 @@ BOX_SCORE_INPUTS = [
 def box_score_classifier(spark: SparkSession, data_dir: str,
                          depths: tuple[int, ...] = (3, 5)) -> DataFrame:
     """Predict a team's win from the same game's older box score, its
-    season and team indicators with unweighted, unscaled trees. Rows with a
-    null input (a team without pass attempts has no completion rate) are
-    skipped. The split is by game, so both teams of a game share a part."""
+    season and team indicators with unweighted trees. A null input (a team
+    without pass attempts has no completion rate) counts as the training
+    mean, so every row is used. The split is by game, so both teams of a game share a part."""
     games = box.team_games_basic(read_plays(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     levels = fe.team_levels(games)
     indicators = [F.when(F.col("team") == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)) for lv in levels[1:]]
     values = F.array(*[F.col(c).cast("double") for c in BOX_SCORE_INPUTS], *indicators)
     frame = games.select("game_id", F.col("won").cast("double").alias("label"),
-                         values.alias("x"), fe.split_part("game_id").alias("part"))
-    names = BOX_SCORE_INPUTS + [f"team_{lv}" for lv in levels[1:]]
-    assembled = mo.assemble_features(frame.withColumnRenamed("x", "values"), names, "values", "skip")
-    assembled = assembled.withColumn("weight", F.lit(1.0))
-    train = assembled.filter(F.col("part") == "train").drop("part").persist(StorageLevel.MEMORY_AND_DISK)
-    test = assembled.filter(F.col("part") == "test").drop("part").persist(StorageLevel.MEMORY_AND_DISK)
-    ts = mo.TrainingSet(train, test, [], names, 0.0)
+                         values.alias("features"), fe.split_part("game_id").alias("part"))
+    ts = mo.training_set(frame, BOX_SCORE_INPUTS + [f"team_{lv}" for lv in levels[1:]])
     out = None
     for d in depths:
         row = mo.fit_summary(f"box_score_tree_{d}", mo.fit_tree(ts, depth=d, weighted=False), ts)
@@ -178,7 +198,7 @@ def variant_comparison(spark: SparkSession, data_dir: str,
     for v in variants:
         games = va.box_scores(plays, v).persist(StorageLevel.MEMORY_AND_DISK)
         names = va.feature_names(v)
-        ts = mo.training_set(va.feature_frame(games, v), names=names, handle_invalid=ON_NULL_FEATURE)
+        ts = mo.training_set(va.feature_frame(games, v), names=names)
         fitted = {
             "logistic": mo.logistic_estimator(ts.total_weight, weighted=v.weighted_logistic).fit(ts.train),
             "tree": mo.fit_tree(ts, depth=v.tree_depth),

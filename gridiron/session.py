@@ -84,5 +84,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def data_tag(data_dir: str) -> str:
     """A short stable tag of an input folder, so stored state of different
-    inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    inputs never mixes. URIs count as they are; a plain path is made absolute."""
+    whole = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(whole.encode("utf-8")).hexdigest()[:12]

@@ -120,8 +120,9 @@ def stored_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, columns: list[str] = PARTITION_COLUMNS) -> None:
-    """Replace the partitions present in ``df``."""
-    (df.repartition(*columns).write.mode("overwrite")
+    """Replace the partitions present in ``df``. A large partition is written
+    by several tasks, each with a file of its own; small ones share a task."""
+    (df.hint("rebalance", *columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 

@@ -102,18 +102,21 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TEAM_GAMES.fields
               if f.name != "season"], "season"))
     games = games.checkpoint(eager=True)
-    (games.repartition("season").write.mode("overwrite")
+    (games.hint("rebalance", "season").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
      .partitionBy("season").parquet(paths["games"]))
 
     all_games = (spark.read.schema(schemas.TEAM_GAMES).parquet(paths["games"])
                  .filter(F.col("game_id").isNotNull()))
-    if touched_seasons is not None:
+    # Without stored profiles, as after a run that stopped while it replaced
+    # them, those of all seasons are made anew.
+    old_profiles = _read(spark, paths["seasons"])
+    partly = old_profiles is not None and touched_seasons is not None
+    if partly:
         all_games = all_games.filter(F.col("season").isin(
             [s for s in touched_seasons if s is not None]))
     profiles = sea.team_seasons(all_games)
-    old_profiles = _read(spark, paths["seasons"])
-    if old_profiles is not None and touched_seasons is not None:
+    if partly:
         untouched = old_profiles.filter(~F.col("season").isin(
             [s for s in touched_seasons if s is not None]))
         profiles = untouched.select(*TEAM_SEASON_COLUMNS).unionByName(profiles.select(*TEAM_SEASON_COLUMNS))

@@ -61,13 +61,16 @@ def test_tree_importances_and_node_counts(spark, live):
     assert max(r["depth"] for r in nodes) <= 4
 
 
-def test_null_feature_fails_when_strict(spark):
+def test_null_feature_counts_as_the_training_mean(spark):
     frame = spark.createDataFrame(
-        [(1, 1.0, [1.0, None], "train"), (2, 0.0, [0.0, 1.0], "train")],
+        [(1, 1.0, [1.0, None], "train"), (2, 0.0, [0.0, 1.0], "train"), (3, 1.0, [4.0, 3.0], "train"),
+         (4, 0.0, [None, None], "test")],
         "game_id long, label double, features array<double>, part string")
-    ts = mo.training_set(frame, names=["a", "b"], handle_invalid="error")
-    with pytest.raises(Exception):
-        mo.fit_logistic(ts)
+    ts = mo.training_set(frame, names=["a", "b"])
+    rows = {r["game_id"]: r for r in ts.train.union(ts.test).collect()}
+    assert len(rows) == 4
+    assert rows[1]["features"][1] == 0 and list(rows[4]["features"]) == [0, 0]
+    assert rows[1]["weight"] == 3 / (2 * 2)
 
 
 def _rings(spark, n=400, seed=3):
