@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
 from gridiron.operators import boxscore as box
+from gridiron.operators import insights
 from gridiron.operators import matchups as mu
 from gridiron.operators import seasons as sea
+from gridiron.sources import feed
 from gridiron.sources.tables import read_plays, read_requests
 
 
@@ -81,3 +83,15 @@ def stat_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side A minus side B of season measures over same-season pairs."""
     profiles = _profiles(spark, data_dir)
     return mu.stat_differentials(profiles)
+
+
+def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's features from what both teams had played before it in the
+    season, over the repaired feed."""
+    games = box.team_games(feed.clean_plays(read_plays(spark, data_dir))).persist()
+    return insights.pregame_features(games, mu.matchups(games))
+
+
+def deciding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which box-score measures go with winning, strongest first."""
+    return insights.deciding_stats(box.team_games(read_plays(spark, data_dir)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridiron.operators import insights
 from gridiron.operators import metrics as me
 from gridiron.sources.tables import distinct_scores, read_model_scores, read_model_versions
 
@@ -61,3 +62,8 @@ def threshold_confusion(spark: SparkSession, data_dir: str,
 def pick_winner(spark: SparkSession, data_dir: str, threshold: float = me.LIVE_THRESHOLD) -> DataFrame:
     """Side pick of each logged probability at the live threshold."""
     return me.pick_winner(_scores(spark, data_dir), threshold)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often side A really won at each level of win probability."""
+    return insights.probability_calibration(_scores(spark, data_dir))

@@ -107,6 +107,35 @@ def latest_per_play(rows: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).select(*PLAY_COLUMNS)
 
 
+# The spelling of outcome codes that may come in any case.
+OUTCOME_CODES = {
+    "pass_outcome": ["Complete", "Incomplete Pass"], "return_result": ["Touchback", "Fair Catch"],
+    "punt_result": ["Clean", "Blocked"], "field_goal_result": ["Good", "No Good", "Blocked"],
+}
+
+
+def clean_plays(rows: DataFrame) -> DataFrame:
+    """One trusted row per play: its latest version, with game, date and
+    season restored from the play key, text without surrounding blanks, team
+    codes in upper case and outcomes in one spelling."""
+    plays = latest_per_play(rows)
+    game = F.expr("play_id div 1000")
+    day = F.try_to_timestamp(F.substring(game.cast("string"), 1, 8), F.lit("yyyyMMdd")).cast("date")
+    fixed = {"game_id": game, "game_date": day,
+             "season": (F.year(day) - (F.month(day) == 1).cast("int")).cast("int")}
+    for field in schemas.PLAYS.fields:
+        name = field.name
+        if field.dataType != T.StringType() or name in ("description", "game_date"):
+            continue
+        text = F.nullif(F.btrim(name), F.lit(""))
+        if name in ("team", "def_team", "penalized_team"):
+            text = F.upper(text)
+        for code in OUTCOME_CODES.get(name, []):
+            text = F.when(F.lower(text) == code.lower(), code).otherwise(text)
+        fixed[name] = text
+    return plays.select(*[fixed.get(c, F.col(c)).alias(c) for c in PLAY_COLUMNS])
+
+
 CURRENT_SCHEMA = T.StructType(schemas.PLAYS.fields + [
     T.StructField(MONTH_COLUMN, T.LongType()), T.StructField(BUCKET_COLUMN, T.IntegerType())])
 

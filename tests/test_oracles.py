@@ -10,6 +10,7 @@ import pytest
 
 from gridiron.operators import boxscore as box_ops
 from gridiron.operators import features as feature_ops
+from gridiron.operators import insights
 from gridiron.operators import matchups as matchup_ops
 from gridiron.operators import metrics as metric_ops
 from gridiron.operators import profile as profile_ops
@@ -64,6 +65,8 @@ CASES = {
     "roc_curve": (score_log.roc_curve, metric_ops.ROC_CURVE_SQL),
     "roc_auc": (score_log.roc_auc, metric_ops.ROC_AUC_SQL),
     "holdout_metrics": (score_log.holdout_metrics, metric_ops.HOLDOUT_METRICS_SQL),
+    "probability_calibration": (score_log.probability_calibration, insights.PROBABILITY_CALIBRATION_SQL),
+    "deciding_stats": (pairings.deciding_stats, insights.DECIDING_STATS_SQL),
     "threshold_confusion": (score_log.threshold_confusion, metric_ops.THRESHOLD_CONFUSION_SQL),
     "pick_winner": (score_log.pick_winner, metric_ops.PICK_WINNER_SQL),
     "score_requests": (requests.score_requests, scoring_ops.SCORE_REQUESTS_SQL),
