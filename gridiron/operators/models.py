@@ -209,13 +209,21 @@ def fit_kernel_svm(ts: TrainingSet, n_components: int = 200, gamma: float | None
         return LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / max(rows.count(), 1),
                          maxIter=max_iter, standardization=False).fit(rows)
 
-    svm = fitted(train)
+    def without(fold: int | None):
+        """The classifier of all folds but one; none if one class is left."""
+        seen = train if fold is None else train.filter(F.col("fold") != fold)
+        if fold is not None and seen.select("label").distinct().count() < 2:
+            return None
+        return fitted(seen)
+
+    # Independent fits of many short jobs each, so they run side by side.
+    with ThreadPoolExecutor(max_workers=fe.CALIBRATION_FOLDS + 1) as pool:
+        svm, *others = pool.map(without, [None, *range(fe.CALIBRATION_FOLDS)])
     held_out = None
-    for fold in range(fe.CALIBRATION_FOLDS):
-        seen, unseen = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
-        if seen.select("label").distinct().count() < 2:
+    for fold, other in enumerate(others):
+        if other is None:
             continue
-        part = fitted(seen).transform(unseen).select(
+        part = other.transform(train.filter(F.col("fold") == fold)).select(
             "label", vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
         held_out = part if held_out is None else held_out.unionByName(part)
     margins = held_out.withColumn("margin_vec", array_to_vector(F.array("margin")))
