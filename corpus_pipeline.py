@@ -38,11 +38,18 @@ def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest
-    id."""
-    found = simhash.near_duplicates(docs, shingle=3, radius=3)
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest id,
+    null ids last. Rows that repeat as a whole are such a group too."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), _document().alias("doc"))
+    keyed, own = docs.withColumn("_doc", key), docs.columns
+    found = simhash.near_duplicates(keyed, "_doc", shingle=3, radius=3)
+    first = stored(found.where("_doc = component_id").groupBy("_doc").agg(F.count(F.lit(1)).alias("_rows")),
+                   "first")
+    once = keyed.join(first.where("_rows = 1"), "_doc", "left_semi").select(own)
+    repeated = first.where("_rows > 1")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(keyed.join(repeated, "_doc", "left_semi").dropDuplicates(["_doc"]).select(own))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
