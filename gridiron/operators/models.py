@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -264,6 +265,40 @@ def fit_summary(name: str, model, ts: TrainingSet) -> DataFrame:
         F.col("model_id").alias("model"), "n_train", "n_test", "train_accuracy", "test_accuracy")
 
 
+def season_backtest(games: DataFrame, parallelism: int = 4) -> DataFrame:
+    """Test the logistic model on each season but the earliest, trained on
+    all games of the seasons before it.
+
+    ``games`` has game_id, season, label and the features array. One row per
+    tested season: games in both parts, the share that side A won, accuracy at
+    one half and mean log loss, both null if the training games share one
+    label. Games without a season are left out.
+    """
+    games = games.select("game_id", "season", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    seasons = [r[0] for r in games.select("season").dropna().distinct().orderBy("season").collect()]
+
+    def tested(season: int) -> DataFrame:
+        part = F.when(F.col("season") < season, "train").when(F.col("season") == season, "test")
+        ts = training_set(games.withColumn("part", part).dropna(subset=["part"]))
+        n_train, labels = ts.train.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+        p = F.lit(None).cast("double")
+        rows = ts.test
+        if labels == 2:
+            rows, p = fit_logistic(ts).transform(rows), positive_probability()
+        rows = rows.select("label", p.alias("p"))
+        return rows.agg(
+            F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("share_a"),
+            F.avg(((F.col("p") > 0.5) == (F.col("label") == 1)).cast("double")).alias("accuracy"),
+            F.avg(-F.log(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log_loss")
+        ).select(F.lit(season).cast("int").alias("season"), F.lit(n_train).cast("bigint").alias("n_train"),
+                 "n_test", "share_a", "accuracy", "log_loss")
+
+    empty = games.sparkSession.createDataFrame(
+        [], "season int, n_train bigint, n_test bigint, share_a double, accuracy double, log_loss double")
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return reduce(DataFrame.unionByName, pool.map(tested, seasons[1:]), empty)
+
+
 def depth_sweep(ts: TrainingSet, depths: range = range(2, 20), weighted: bool = False,
                 parallelism: int = 4) -> DataFrame:
     """Train and test accuracy of trees of each depth on the fixed split.

@@ -22,6 +22,8 @@ from gridiron.operators import models as mo
 from gridiron.operators import profile as pr
 from gridiron.operators import scoring as sc
 from gridiron.operators import seasons as sea
+from gridiron.operators import variants as va
+from gridiron.plans import training as tr
 from gridiron.session import data_tag, work_path
 from gridiron.sources.tables import read_plays
 
@@ -96,7 +98,7 @@ def prediction_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report over the live job: win rate by touchdowns, test accuracies,
     recall, tree depth sweep, tree importances and rules, the logistic
-    model's confusion cells and ROC area, labelled predictions and odds
+    model's confusion cells, ROC area and points, labelled predictions and odds
     ratios."""
     run = LiveRun(spark, data_dir)
     scores = run.test_scores().persist(StorageLevel.MEMORY_AND_DISK)
@@ -117,6 +119,7 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         me.confusion_matrix(logistic).select(*_report(
             "confusion", F.format_string("actual=%d predicted=%d", "actual", "predicted"), F.col("n"))),
         me.roc_auc(logistic).select(*_report("roc_auc", F.col("model_id"), F.col("auc"))),
+        me.roc_curve(logistic).select(*_report("roc_curve", F.col("fpr"), F.col("tpr"), F.col("threshold"))),
         sc.matchup_labels(run.predictions().withColumn("request_id", F.lit(None).cast("bigint")))
         .select(*_report("predictions", F.col("matchup"), F.col("proba_a_wins"),
                          F.col("predicted_winner_team"))),
@@ -126,40 +129,30 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def exploration_run(spark: SparkSession, data_dir: str, cutoff: int = 2011, seed: int = 42) -> DataFrame:
-    """Exploration over early seasons: profile the plays, build the older
-    box score, join games to every season profile, draw opponents for the
-    best and worst team-seasons, fit logistic and tree models on games up to
-    ``cutoff`` and score the drawn matchups with the early logistic model."""
+def exploration_run(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Exploration over early seasons: profile the plays, fit the exploration
+    models on the older box score joined to every season profile, draw
+    opponents for the best and worst early team-seasons and score these
+    matchups with the logistic model."""
     plays = read_plays(spark, data_dir)
-    basic = box.team_games_basic(plays)
-    games = box.team_games(plays).persist(StorageLevel.MEMORY_AND_DISK)
-    profiles = sea.team_seasons(games).persist(StorageLevel.MEMORY_AND_DISK)
-    matchups = mu.matchups(games).persist(StorageLevel.MEMORY_AND_DISK)
-    early = mu.season_slice(matchups, cutoff)
-    frame = fe.with_part(fe.feature_matrix(mu.matchup_features(early, profiles)), seed)
-    ts = mo.training_set(frame)
-    logistic = mo.fit_logistic(ts)
-    tree = mo.fit_tree(ts)
-    early_model = mo.as_linear_model(logistic, ts, threshold=0.5)
-    best = candidate_rows(profiles, sea.best_teams(profiles))
-    worst = candidate_rows(profiles, sea.worst_teams(profiles))
+    ts = tr.exploration_training_set(spark, data_dir)
+    models = tr.exploration_suite(ts)
+    basic = box.team_games_basic(plays).filter(F.col("season") <= va.EXPLORATION.train_cutoff)
+    profiles = va.season_means(basic, va.EXPLORATION.measures).persist(StorageLevel.MEMORY_AND_DISK)
     drawn = _union([
-        mu.random_opponents(best, seed=seed, columns=tuple(sea.PROFILE_COLUMNS)).withColumn("group", F.lit("best")),
-        mu.random_opponents(worst, seed=seed, columns=tuple(sea.PROFILE_COLUMNS)).withColumn("group", F.lit("worst")),
-    ])
-    scored = sc.score(drawn, early_model)
-    any_season = mu.matchup_features_any_season(early, profiles)
+        mu.random_opponents(candidate_rows(profiles, picked), seed=seed, columns=va.EXPLORATION.measures)
+        .withColumn("group", F.lit(group))
+        for group, picked in (("best", sea.best_teams(profiles)), ("worst", sea.worst_teams(profiles)))])
+    scored = sc.score(drawn, mo.as_linear_model(models["logistic"], ts, threshold=va.EXPLORATION.threshold))
     parts = [
         pr.profile_numeric(plays).select(*_report("profile_mean", F.col("column_name"), F.col("mean"),
                                                   F.col("n"))),
-        basic.groupBy().agg(F.count(F.lit(1)).alias("n"), F.avg("completion_pct").alias("m")).select(
-            *_report("basic_box_score", F.lit("team_games"), F.col("n"), F.col("m"))),
-        any_season.groupBy().agg(F.count(F.lit(1)).alias("n")).select(
-            *_report("any_season_join", F.lit("rows"), F.col("n"))),
-        mo.accuracy_of(_union([mo.scored(logistic, ts.test, "logistic"),
-                               mo.scored(tree, ts.test, "tree")])).select(
+        basic.groupBy("season").agg(F.count(F.lit(1)).alias("n"), F.avg("completion_pct").alias("m")).select(
+            *_report("basic_box_score", F.col("season"), F.col("m"), F.col("n"))),
+        _union([mo.accuracy_of(mo.scored(m, ts.test, name)) for name, m in models.items()]).select(
             *_report("early_test_accuracy", F.col("model_id"), F.col("accuracy"), F.col("n_rows"))),
+        mo.coefficient_table(spark, models["logistic"], ts.names).select(
+            *_report("early_coefficients", F.col("feature"), F.col("coefficient"))),
         scored.select(*_report(
             "drawn_matchups",
             F.format_string("%s (%d) vs %s (%d)", "team_a", "season_a", "team_b", "season_b"),

@@ -12,11 +12,13 @@ from gridiron.operators import boxscore as box
 from gridiron.operators import explain as ex
 from gridiron.functions.ranking import global_positions
 from gridiron.operators import features as fe
+from gridiron.operators import matchups as mu
 from gridiron.operators import metrics as me
 from gridiron.operators import models as mo
 from gridiron.operators import scoring as sc
 from gridiron.operators import variants as va
 from gridiron.plans.features import feature_frame, live_tables
+from gridiron.plans.pairings import pregame_features
 from gridiron.sources.tables import read_plays, read_requests
 
 
@@ -188,6 +190,40 @@ def box_score_classifier(spark: SparkSession, data_dir: str,
     return out
 
 
+def exploration_training_set(spark: SparkSession, data_dir: str) -> mo.TrainingSet:
+    """Early seasons: the older box score, each game with every season
+    profile of both teams."""
+    plays = read_plays(spark, data_dir)
+    games = box.team_games_basic(plays).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = va.feature_frame(games, va.EXPLORATION, matchups=mu.matchups(box.team_games(plays)))
+    return mo.training_set(frame, va.feature_names(va.EXPLORATION))
+
+
+def exploration_suite(ts: mo.TrainingSet) -> dict[str, object]:
+    """The four classifiers as the exploration preset configures them."""
+    logistic = mo.logistic_estimator(ts.total_weight, weighted=va.EXPLORATION.weighted_logistic)
+    return {
+        "tree": mo.fit_tree(ts, depth=va.EXPLORATION.tree_depth),
+        "logistic": logistic.fit(ts.train),
+        "kernel_svm": mo.fit_kernel_svm(ts),
+        "mlp": mo.fit_mlp(ts),
+    }
+
+
+def exploration_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four exploration fits side by side: rows used and accuracy on
+    both parts. A row is a game with one profile of each team."""
+    ts = exploration_training_set(spark, data_dir)
+    return reduce(DataFrame.unionByName, [
+        mo.fit_summary(name, model, ts) for name, model in exploration_suite(ts).items()])
+
+
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each season's games could be forecast from what both teams
+    had shown before them, by a model of all earlier seasons."""
+    return mo.season_backtest(pregame_features(spark, data_dir))
+
+
 def variant_comparison(spark: SparkSession, data_dir: str,
                        variants: tuple[va.Variant, ...] = va.VARIANTS) -> DataFrame:
     """Fit the logistic model and the tree of each preset (live, legacy,

@@ -16,6 +16,7 @@ bucket count as the table grows to keep each rewrite small.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -272,30 +273,60 @@ CSV_HEADERS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files below ``path`` by their first line. One pass over the
+    plain lines; a header and the file names reach the caller, which lists
+    the files anyway."""
+    first = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("at"))
+             .filter("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    out: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        out.setdefault(row["header"], []).append(row["file"])
+    return out
+
+
+def _parsed(text: Column, data_type: T.DataType) -> Column:
+    """``text`` as a value of its declared type, null where it does not
+    parse. A time without a zone is in UTC."""
+    if isinstance(data_type, T.TimestampType):
+        zoneless = text.rlike(r"[T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$")
+        text = F.when(zoneless, F.concat(text, F.lit("Z"))).otherwise(text)
+    return text.try_cast(data_type)
+
+
 def read_feed_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
-    """Read a headed play-by-play CSV export into the plays schema.
+    """Read headed play-by-play CSV exports into the plays schema.
 
-    Every field is read as text and bound by header name: export headers
+    Every field is read as text and bound by the header of its own file, so
+    files may differ in their columns and in the order of them. Export headers
     are renamed with ``headers`` (default ``CSV_HEADERS``; headers already
     in the plays schema keep their name), missing-value tokens become nulls
     and each column is cast to its declared type (a value that does not
-    parse becomes null). Plays columns the file lacks are null; extra
-    columns are ignored.
+    parse becomes null). Plays columns that a file lacks are null; extra
+    columns are ignored. Quoted text may hold commas, line breaks and doubled
+    quotes; backslashes and surrounding blanks are plain characters.
     """
     headers = CSV_HEADERS if headers is None else headers
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .csv(path))
-    source = {}
-    for name in raw.columns:
-        target = headers.get(name, name)
-        source.setdefault(target, name)
-    cols = []
-    for f in schemas.PLAYS.fields:
-        if f.name in source:
-            text = F.col(f"`{source[f.name]}`")
-            value = F.when(text.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
-            cols.append(value.try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        raw = (spark.read.option("header", "true").option("inferSchema", "false")
+               .option("multiLine", "true").option("lineSep", "\r\n" if header.endswith("\r") else "\n")
+               .option("quote", '"').option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+               .csv(files))
+        source: dict[str, str] = {}
+        for name in raw.columns:
+            source.setdefault(headers.get(name, name), name)
+        cols = []
+        for f in schemas.PLAYS.fields:
+            if f.name in source:
+                text = F.col(f"`{source[f.name]}`")
+                value = F.when(text.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
+                cols.append(_parsed(value, f.dataType).alias(f.name))
+            else:
+                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        parts.append(raw.select(*cols))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schemas.PLAYS)
