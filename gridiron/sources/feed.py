@@ -151,9 +151,38 @@ def stored_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_partitions(df: DataFrame, path: str, columns: list[str] = PARTITION_COLUMNS) -> None:
     """Replace the partitions present in ``df``. A large partition is written
-    by several tasks, each with a file of its own; small ones share a task."""
-    (df.hint("rebalance", *columns).write.mode("overwrite")
+    by several tasks, each with a file of its own; small ones share a task.
+
+    Replacing deletes old files before new ones are in place. The rows are
+    therefore stored beside the table first, and ``finish_write`` puts them in
+    place if a run stops in between. Call it before reading what is to be
+    replaced."""
+    df.write.mode("overwrite").parquet(f"{path}_next/rows")
+    _note_write(df.sparkSession, path, "ready")
+    _replace_partitions(df.sparkSession, path, columns)
+
+
+def finish_write(spark: SparkSession, path: str, columns: list[str] = PARTITION_COLUMNS) -> None:
+    """Complete a ``write_partitions`` that an earlier run left unfinished."""
+    try:
+        ready = spark.read.schema("state string").parquet(f"{path}_next/state").filter("state = 'ready'").count()
+    except AnalysisException:  # nothing was ever written
+        return
+    if ready:
+        _replace_partitions(spark, path, columns)
+
+
+def _replace_partitions(spark: SparkSession, path: str, columns: list[str]) -> None:
+    (spark.read.parquet(f"{path}_next/rows").hint("rebalance", *columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+    _note_write(spark, path, "done")
+
+
+def _note_write(spark: SparkSession, path: str, state: str) -> None:
+    """A lost note means that nothing is left to do: it is replaced only
+    while the table is whole."""
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}_next/state")
 
 
 @dataclass
@@ -183,6 +212,7 @@ def plan_merge(spark: SparkSession, batch: DataFrame, table_path: str, buckets:
     months = [r[0] for r in touched.select(MONTH_COLUMN).distinct().collect()]  # bounded: months
     if not months:
         return Merge(touched, None, None)
+    finish_write(spark, table_path)
     stored = stored_current(spark, table_path)
     if stored is None:
         merged = with_partitions(latest_per_play(batch), buckets).persist(StorageLevel.MEMORY_AND_DISK)
