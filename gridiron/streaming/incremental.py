@@ -24,6 +24,7 @@ from gridiron.operators import boxscore as box
 from gridiron.operators import seasons as sea
 from gridiron.session import checkpoint_root
 from gridiron.sources import schemas
+from gridiron.sources.feed import finish_write, write_partitions
 
 TEAM_SEASON_COLUMNS = ["team", "season", *sea.PROFILE_COLUMNS]
 
@@ -78,6 +79,7 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
         seen = seen.filter(F.col("game_id").between(bounds["lo"], bounds["hi"]))
     recomputed = box.team_games(seen.join(touched, "game_id", "left_semi"))
 
+    finish_write(spark, paths["games"], ["season"])
     stored = _read(spark, paths["games"], schemas.TEAM_GAMES)
     if stored is not None:
         stored = stored.filter(F.col("game_id").isNotNull())
@@ -102,9 +104,7 @@ def refresh(spark: SparkSession, plays: DataFrame, state_dir: str,
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TEAM_GAMES.fields
               if f.name != "season"], "season"))
     games = games.checkpoint(eager=True)
-    (games.hint("rebalance", "season").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
-     .partitionBy("season").parquet(paths["games"]))
+    write_partitions(games, paths["games"], ["season"])
 
     all_games = (spark.read.schema(schemas.TEAM_GAMES).parquet(paths["games"])
                  .filter(F.col("game_id").isNotNull()))
