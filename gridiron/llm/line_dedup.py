@@ -1,72 +1,129 @@
-"""Removing passages that documents share, line by line.
+"""Removing passages that documents share.
 
-Every run of three consecutive lines with words is hashed. Of each hash that
-occurs more than once in all documents, the first occurrence by document id
-and place stays. The lines of later ones are removed: overlapping occurrences
-are merged into spans, and a document keeps what lies between its spans.
+Three kinds of runs of words are hashed: every three consecutive lines with
+words, the whole text, and runs of words that start at places which the words
+around them decide, so that equal passages have equal runs wherever in a line
+they start. Every passage of ``passage`` words holds at least one such run. Of
+each hash that occurs more than once in all documents, the first occurrence by
+document id and place stays. The words of later ones are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.llm.expressions import let
 from gridiron.llm.files import stored
 
+_BLANKS = " \t\x0b\x0c\r"  # white space within a line
+_APART = 16  # a run starts at one of so many consecutive words, or more
+
+
+def _pieces(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    body = F.ltrim(text, F.lit(_BLANKS + "\n"))
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(
+        F.split(body, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))
+
+
+def _runs(text: Column, window: int, passage: int) -> Column:
+    """All hashed runs of a text, with the places of their first and last words."""
+    length = passage - _APART + 1
+    run = "array<struct<hash:bigint,start:int,stop:int>>"
+
+    def upto(n: Column) -> Column:
+        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def of_lines(pieces: Column) -> Column:
+        lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(_BLANKS))) > 0),
+                            lambda x: F.xxhash64(x))
+        ends = F.filter(F.transform(pieces, lambda p, i: F.when(
+            p.contains("\n") | (i == F.size(pieces) - 1), i)), lambda i: i.isNotNull())
+        return let(F.struct(lines.alias("lines"), ends.alias("ends")), lambda x: F.transform(
+            upto(F.size(x["lines"]) - window + 1), lambda i: F.struct(
+                F.xxhash64(*[x["lines"][i + k] for k in range(window)]).alias("hash"),
+                F.when(i == 0, 0).otherwise(F.get(x["ends"], i - 1) + 1).alias("start"),
+                x["ends"][i + window - 1].alias("stop"))))
+
+    def of_words(hashes: Column) -> Column:
+        # The first least hash among _APART consecutive words starts a run.
+        starts = F.array_distinct(F.transform(upto(F.size(hashes) - passage + 1), lambda i: let(
+            F.slice(hashes, i + 1, _APART),
+            lambda near: i + F.array_position(near, F.array_min(near)).cast("int") - 1)))
+        whole = F.array(F.struct(F.xxhash64(F.lit("whole"), hashes).alias("hash"), F.lit(0).alias("start"),
+                                 (F.size(hashes) - 1).alias("stop")))
+        return F.concat(F.transform(starts, lambda i: F.struct(
+            F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash"), i.alias("start"),
+            (i + length - 1).alias("stop"))).cast(run), F.when(F.size(hashes) > 0, whole.cast(run))
+            .otherwise(F.array().cast(run)))
+
+    return let(_pieces(text), lambda pieces: F.concat(of_lines(pieces).cast(run), let(
+        F.transform(pieces, lambda p: F.xxhash64(F.rtrim(p, F.lit(_BLANKS + "\n")))), of_words)))
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` without the words of ``spans``, which are sorted. Lines of
+    which nothing is left go as a whole."""
+    def cut(pieces: Column) -> Column:
+        size = F.size(pieces)
+
+        def joined(before: Column, at: Column) -> Column:
+            """What is kept before the word ``at``, the last words before it being removed."""
+            last = pieces[at - 1]
+            gap = F.ltrim(F.substring(last, F.length(F.rtrim(last, F.lit(_BLANKS + "\n"))) + 1, F.length(last)),
+                          F.lit(_BLANKS))
+            return let(F.struct(F.rtrim(before, F.lit(_BLANKS)).alias("text"), gap.alias("gap")), lambda x: let(
+                (x["text"] == "") | x["text"].endswith("\n"), lambda fresh: (
+                    F.when(fresh & (x["gap"] != ""), F.concat(x["text"], F.substring(x["gap"], 2, 1 << 30)))
+                    .when(x["gap"] != "", F.concat(x["text"], x["gap"]))
+                    .when(at == size, F.regexp_replace(x["text"], r"\n\z", ""))
+                    .when(fresh, x["text"]).otherwise(F.concat(x["text"], F.lit(" "))))))
+
+        def step(done: Column, span: Column) -> Column:
+            more = F.array_join(F.slice(pieces, done["at"] + 1, span["start"] - done["at"]), "")
+            return F.struct(
+                F.when(span["start"] <= done["at"], done["text"]).when(done["at"] == 0, F.concat(done["text"], more))
+                .otherwise(F.concat(joined(done["text"], done["at"]), more)).alias("text"),
+                F.greatest(done["at"], span["stop"] + 1).alias("at"))
+
+        lead = F.substring(text, F.lit(1), F.length(text) - F.length(F.ltrim(text, F.lit(_BLANKS + "\n"))))
+        return let(F.aggregate(spans, F.struct(lead.alias("text"), F.lit(0).alias("at")), step), lambda done: F.when(
+            done["at"] < size, F.concat(joined(done["text"], done["at"]), F.array_join(
+                F.slice(pieces, done["at"] + 1, size), ""))).otherwise(joined(done["text"], size)))
+    return let(_pieces(text), cut)
+
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           window: int = 3) -> DataFrame:
-    """``docs`` with repeated lines removed from ``text_column``, and
-    ``lines_removed``, their number.
-
-    Lines end at line feeds and are equal if all their characters are. Blank
-    lines don't count as lines of a run, but go with the run around them. A
-    document of fewer than ``window`` lines with words never changes. Null
-    texts stay null; a text that is removed as a whole becomes empty. Null ids
-    come first, as one document each by their text. Rows that repeat as a
-    whole keep equal texts. A column named lines_removed is replaced.
+                           window: int = 3, passage: int = 50) -> DataFrame:
+    """``docs`` with repeated passages removed from ``text_column``, and
+    ``lines_removed``, by how many lines that made it shorter, at least 1
+    where anything was removed.
+
+    A passage is repeated if it has ``window`` lines with words, all of whose
+    characters are equal, or ``passage`` words, or is a whole text. Of
+    passages that start or end within a line, up to 15 words at either end can
+    stay. Lines end at line feeds. Blank lines don't count as lines of a run,
+    but go with the run around them. Null texts stay null; a text that is
+    removed as a whole becomes empty. Null ids come first, as one document
+    each by their text. Rows that repeat as a whole keep equal texts. A column
+    named lines_removed is replaced.
     """
     own = [c for c in docs.columns if c != "lines_removed"]
-    lines = F.split(F.col(text_column), "\n")
-
-    def runs(found):
-        filled = F.filter(F.transform(found, lambda line, i: F.struct(
-            i.alias("at"), F.xxhash64(line).alias("hash"), (F.length(F.btrim(
-                line, F.lit(" \t\x0b\x0c\r"))) > 0).alias("filled"))), lambda x: x["filled"])
-        return let(filled, lambda x: F.transform(
-            F.when(F.size(x) >= window, F.sequence(F.lit(0), F.size(x) - window))
-            .otherwise(F.array().cast("array<int>")),
-            lambda i: F.struct(F.xxhash64(*[x[i + k]["hash"] for k in range(window)]).alias("hash"),
-                               x[i]["at"].alias("start"), x[i + window - 1]["at"].alias("stop"))))
-
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    found = stored(docs.select(document.alias("doc"), F.explode(let(lines, runs)).alias("run"))
-                   .select("doc", "run.*"), "runs")
+    found = stored(docs.where(F.col(text_column).isNotNull()).select(document.alias("doc"), F.explode(
+        _runs(F.col(text_column), window, passage)).alias("run")).select("doc", "run.*"), "runs")
     place = F.struct("doc", "start")
     first = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last"))
     later = found.join(first, "hash").where(place != F.col("first")).select("doc", "start", "stop")
     spans = later.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-
-    # Starts and stops rise together, so what lies between two runs is kept
-    # from after the stop of the one to before the start of the next.
-    def kept(all_lines):
-        def between(spans_):
-            gaps = F.transform(F.concat(spans_, F.array(F.struct(
-                F.size(all_lines).alias("start"), F.size(all_lines).alias("stop")))), lambda s, i: F.struct(
-                    F.when(i == 0, 0).otherwise(F.get(spans_, i - 1)["stop"] + 1).alias("start"),
-                    s["start"].alias("stop")))
-            return F.flatten(F.transform(F.filter(gaps, lambda g: g["stop"] > g["start"]), lambda g: F.slice(
-                all_lines, g["start"] + 1, g["stop"] - g["start"])))
-        return let(F.col("spans"), between)
-
-    cleaned = let(lines, lambda all_lines: let(kept(all_lines), lambda rest: F.struct(
-        F.array_join(rest, "\n").alias("text"), (F.size(all_lines) - F.size(rest)).alias("removed"))))
     joined = docs.select(*own, document.alias("_doc")).join(
         spans.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    joined = joined.withColumn("_clean", F.when(F.col("spans").isNotNull(), cleaned))
-    return joined.select(*[
-        F.when(F.col("spans").isNull(), F.col(c)).otherwise(F.col("_clean.text")).alias(c)
-        if c == text_column else F.col(c) for c in own],
-        F.coalesce("_clean.removed", F.lit(0)).alias("lines_removed"))
+    joined = joined.withColumn("_clean", F.when(F.col("spans").isNotNull(), _without(F.col(text_column), F.col("spans"))))
+
+    def lines(text: str) -> Column:
+        return F.when(F.col(text) == "", 0).otherwise(F.size(F.split(text, "\n")))
+    return joined.select(*[F.coalesce("_clean", c).alias(c) if c == text_column else F.col(c) for c in own],
+                         F.when(F.col("spans").isNull(), 0).otherwise(
+                             F.greatest(F.lit(1), lines(text_column) - lines("_clean"))).alias("lines_removed"))

@@ -27,8 +27,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of three and more lines that an
-    earlier document, or an earlier place of the same one, has already."""
+    """All documents without the passages of three and more lines or 50 and
+    more words that an earlier document, or an earlier place of the same one,
+    has already."""
     return line_dedup.without_repeated_lines(_read(spark, data_dir, "documents"))
 
 

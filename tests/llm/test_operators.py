@@ -109,15 +109,42 @@ def test_simhash_links_in_crowded_cells(spark):
 
 def test_line_dedup_keeps_first_passages(docs, texts):
     rows = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    seen = set()
+    seen, whole_lines = set(), 0
     for i, text in enumerate(texts):
-        lines, gone = (text or "").split("\n"), set()
+        lines, words = (text or "").split("\n"), WORDS.findall(text or "")
         filled = [k for k, line in enumerate(lines) if line.strip()]
+        ends = np.cumsum([len(WORDS.findall(line)) for line in lines])
+        gone_lines, gone = set(), set()
         for a, b, c in zip(filled, filled[1:], filled[2:]):
             passage = (lines[a], lines[b], lines[c])
-            gone |= set(range(a, c + 1)) if passage in seen else set()
+            if passage in seen:
+                gone_lines |= set(range(a, c + 1))
+                gone |= set(range(ends[a] - len(WORDS.findall(lines[a])), ends[c]))
             seen.add(passage)
-        assert rows[i] == (None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone))
+        by_lines = len(gone)
+        hashes = [(xxhash.xxh64_intdigest(w.encode(), 42) + (1 << 63)) % (1 << 64) for w in words]
+        starts = {min(range(k, k + 16), key=hashes.__getitem__) for k in range(len(words) - 49)}
+        for start, stop in [*((k, k + 35) for k in sorted(starts)), (0, len(words))]:
+            run = (stop - start == len(words), *words[start:stop])
+            gone |= set(range(start, stop)) if run in seen else set()
+            seen.add(run)
+        assert WORDS.findall(rows[i] or "") == [w for k, w in enumerate(words) if k not in gone]
+        if len(gone) == by_lines:
+            whole_lines += by_lines > 0
+            assert rows[i] == (None if text is None else "\n".join(
+                x for k, x in enumerate(lines) if k not in gone_lines))
+    assert whole_lines
+
+
+def test_line_dedup_finds_passages_within_lines(spark):
+    passage, *own = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("p", 50), ("a", 9), ("b", 20), ("c", 7)))
+    made = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}\nend", "a short line", "a short line", "a short\nend"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [rows[k].text for k in (0, 2, 3, 4)] == [made[0], made[2], "", made[4]]
+    left = rows[1].text
+    assert left.startswith(own[1]) and left.endswith(f"{own[2]}\nend") and len(left.split()) <= 28 + 15
+    assert [r.lines_removed for r in rows] == [0, 1, 0, 1, 0]
 
 
 def test_statistics_and_learned_rules(spark, docs, texts):
