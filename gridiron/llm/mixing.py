@@ -11,15 +11,16 @@ of words between their fractions goes on until one of them is 0 or 1, and the
 other one meets the next document. Blocks of documents do this side by side.
 The one document that stays open in each block meets those of other blocks of
 its source in the next level of the tree, until one document per source is
-left, which is rounded alone. Randomness comes from hashes of the documents,
-so reruns agree whatever the partitioning.
+left, which is rounded alone. What a source then has too much or too little is
+made up by reversing decisions of any level. Randomness comes from hashes of
+the documents, so reruns agree whatever the partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.functions.ranking import global_positions
@@ -27,6 +28,7 @@ from gridiron.llm.expressions import let
 from gridiron.llm.files import stored
 
 _BLOCK = 256  # documents that meet within one task
+_BUCKETS = 4096  # parts of a source whose sizes are added up side by side
 
 
 def source_targets(items: DataFrame, cycle: Sequence[float] = (1, 2, 3),
@@ -116,6 +118,41 @@ def _settle(state: Column, seed: int) -> Column:
     return let((chance < one["p"]).cast("int"), with_last)
 
 
+def _corrected(decided: DataFrame, seed: int) -> DataFrame:
+    """``decided`` with each source brought as near to its target as its
+    documents allow: decisions are reversed in hash order as long as their
+    sizes fit into what is left to make up, then the one that fits best."""
+    size = F.col("item.item.size") * F.col("item.rows")
+    docs = stored(decided.select(
+        "item", "extra", F.col("item.item.source").alias("source"), size.alias("size"),
+        F.xxhash64(F.lit(seed), "item.item").alias("order")), "decided")
+    off = docs.groupBy("source").agg((F.sum(F.col("size") * (F.col("item.whole") + F.col("extra")))
+                                      - F.max("item.target")).alias("excess")).withColumnRenamed("source", "_source")
+    divided = F.col("item.whole") * F.col("item.source_size") < F.col("item.target")
+    fits = divided & (F.col("size") > 0) & (F.col("extra") == (F.col("excess") > 0).cast("int"))
+    docs = (docs.join(off, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+            .withColumn("missing", F.abs("excess")).withColumn("fits", fits)
+            .withColumn("step", F.when(F.col("fits") & (F.col("size") <= F.col("missing")), F.col("size")).otherwise(0))
+            .withColumn("bucket", F.pmod("order", F.lit(_BUCKETS))))
+    sums = docs.groupBy("source", "bucket").agg(F.sum("step").alias("sum"))
+    sums = sums.select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), (F.sum("sum").over(
+        Window.partitionBy("source").orderBy("bucket")) - F.col("sum")).alias("before"))
+    upto = F.col("before") + F.sum("step").over(Window.partitionBy("source", "bucket").orderBy("order", "item")
+                                                .rowsBetween(Window.unboundedPreceding, 0))
+    docs = (docs.join(sums, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
+            .withColumn("upto", upto).withColumn("reversed", (F.col("step") > 0) & (F.col("upto") <= F.col("missing"))))
+    docs = stored(docs.select("item", "extra", "source", "size", "order", "missing", "fits", "reversed"), "reversed")
+    left = docs.groupBy("source").agg((F.max("missing") - F.sum(F.when(F.col("reversed"), F.col("size")).otherwise(0)))
+                                      .alias("left")).withColumnRenamed("source", "_source")
+    distance = F.abs(F.col("left") - F.col("size"))
+    last = (docs.where("fits and not reversed").join(left, F.col("source").eqNullSafe(F.col("_source")))
+            .where(distance < F.col("left")).groupBy("source").agg(F.min(F.struct(distance, "order")).alias("best"))
+            .select(F.col("source").alias("_source"), F.col("best.order").alias("_order")))
+    reverse = F.col("reversed") | F.coalesce(F.col("order") == F.col("_order"), F.lit(False))
+    return docs.join(last, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+        "item", F.when(reverse, 1 - F.col("extra")).otherwise(F.col("extra")).alias("extra"))
+
+
 def mix(items: DataFrame, key: Sequence[str], cycle: Sequence[float] = (1, 2, 3),
         ceiling: float = 3.0, seed: int = 17) -> DataFrame:
     """How often to take each document. ``items`` has the columns ``key``,
@@ -162,5 +199,6 @@ def mix(items: DataFrame, key: Sequence[str], cycle: Sequence[float] = (1, 2, 3)
             "source", F.ceil(F.col("blocks") / _BLOCK).alias("blocks"),
             F.col("state.open").alias("one")).withColumn("one", F.col("one").withField(
                 "order", F.xxhash64(F.lit(seed), "one.order")))
+    decided = _corrected(decided, seed)
     return decided.select("item.item", "item.rows", (F.col("item.whole") + F.col("extra")).alias("copies"),
                           "item.source_size", "item.target")

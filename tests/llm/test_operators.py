@@ -184,6 +184,17 @@ def test_mix_meets_targets(docs):
         assert target[key] <= 3 * size[key] + 1e-6 and abs(taken[key] - target[key]) <= 100
 
 
+def test_mix_meets_targets_of_large_sources(spark):
+    """One document has a fifth of its source's target, the others are small."""
+    rows = [(i, f"s{i % 3}", 20_000 if i == 0 else 150 + i * 37 % 101) for i in range(1500)]
+    items = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for seed in (1, 2):
+        taken = (mixing.mix(items, ["doc_id"], seed=seed).groupBy("item.source")
+                 .agg(F.sum(F.col("item.size") * F.col("copies")).alias("taken"), F.max("target").alias("target")))
+        # No choice of one more document comes nearer than half the smallest.
+        assert max(abs(r.taken - r.target) for r in taken.collect()) <= 75
+
+
 def test_shards_are_contiguous_and_balanced(docs):
     sized = docs.withColumn("bytes", F.octet_length("text"))
     rows = sorted(sharding.balanced_shards(sized, "doc_id", "bytes", 4).collect(),
