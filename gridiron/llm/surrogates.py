@@ -35,8 +35,10 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "access_key": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)"
-              r"[A-Za-z0-9_+/-]{8,}",
+    # The first two conditions are quick and rule out most places.
+    "secret": r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)"
+              r"(?<=(?i:password|passwd|secret|token|api[_-]?key)[A-Za-z0-9_-]{0,24}"
+              r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{8,}",
     "name": r"(?<!\p{L})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names)
             + r")(?!\p{L})(?: \p{Lu}\p{Ll}+)?",
 }
@@ -64,7 +66,8 @@ def _same_format(text: Column, seed: Column, hexadecimal: Column) -> Column:
         return (F.when(c.between("0", "9"), alphabet("0123456789", pick, 10))
                 .when(c.between("a", "z"), alphabet("abcdefghijklmnopqrstuvwxyz", pick,
                                                     F.when(hexadecimal, 6).otherwise(26)))
-                .when(c.between("A", "Z"), alphabet("ABCDEFGHIJKLMNOPQRSTUVWXYZ", pick, 26))
+                .when(c.between("A", "Z"), alphabet("ABCDEFGHIJKLMNOPQRSTUVWXYZ", pick,
+                                                    F.when(hexadecimal, 6).otherwise(26)))
                 .when(c.between("а", "я"), alphabet("абвгдежзиклмнопрстуфхцчшэюя", pick, 27))
                 .when(c.between("А", "Я"), alphabet("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", pick, 27))
                 .when(F.regexp_like(c, F.lit(r"\p{Lu}")), alphabet("ÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÚÛÜ", pick, 19))
@@ -97,7 +100,7 @@ def _surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Colum
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octet))
             .when(kind == "name", F.concat(_given_names(key)[given], _same_format(family, seed, whole)))
             .otherwise(F.concat(prefix, _same_format(
-                rest, seed, F.regexp_like(entity, F.lit("^[0-9a-f]+$"))))))
+                rest, seed, F.regexp_like(entity, F.lit("^([0-9a-f]+|[0-9A-F]+)$"))))))
 
 
 def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:

@@ -221,6 +221,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert [(r.text, r.entities_replaced) for r in rows[2:]] == [(None, 0), ("nothing", 0), ("nothing", 0)]
 
 
+def test_secrets_are_found_after_keywords_of_any_case(spark):
+    # These secrets are made up for the test.
+    made = ['TOKEN = "9233A8ECF7C5B09F"', "API_KEY=abcd1234efgh", "Password: hunter2hunter2", "secret_key='Zx81Zx81Zx81'",
+            '"accessToken": "q1w2e3r4t5"', "tokens were 12345678 in all"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = surrogates.with_surrogates(docs, "key").orderBy("doc_id").collect()
+    assert [r.entities_replaced for r in rows] == [1, 1, 1, 1, 1, 0]
+    assert re.fullmatch('TOKEN = "[0-9A-F]{16}"', rows[0].text) and rows[0].text != made[0]
+    assert rows[1].text.startswith("API_KEY=") and "abcd1234efgh" not in rows[1].text
+
+
 def test_web_packages_round_trip(spark, monkeypatch):
     html = "<p>" + "é" * 80
     pages = spark.createDataFrame([(3, "http://a/b c", html), (1, None, html), (2, "u", "short"), (4, "u", None),
