@@ -20,11 +20,32 @@ from gridiron.llm.files import stored
 
 #: Given names by gender and script. A surrogate comes from the same list.
 GIVEN_NAMES = {
-    "female": ["Anna", "Maria", "Emily", "Sophie", "Laura", "Julia", "Sarah", "Hannah", "Olivia", "Elena"],
-    "male": ["Thomas", "Michael", "David", "Daniel", "Lucas", "Martin", "Robert", "Stefan", "Pablo", "Henri"],
-    "female_cyrillic": ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана"],
-    "male_cyrillic": ["Иван", "Сергей", "Дмитрий", "Андрей", "Алексей", "Михаил", "Павел", "Николай"],
+    "female": (
+        "Anna Maria Emily Sophie Laura Julia Sarah Hannah Olivia Elena Mary Patricia Jennifer Linda Elizabeth "
+        "Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Donna Michelle Carol Amanda "
+        "Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Emma Pamela Nicole "
+        "Samantha Katherine Christine Helen Rachel Carolyn Janet Catherine Heather Diane Ruth Julie Joan Alice "
+        "Jane Fatima Aisha Priya Ananya Mei Yuki Sakura Ingrid Astrid Claudia Monika Petra Sabine Ursula Isabel "
+        "Carmen Lucia Sofia Camila Valentina Chiara Giulia Francesca Camille Chloe Amelie Zofia Agnieszka "
+        "Katarzyna Grace Rose Hope Joy Faith").split(),
+    "male": (
+        "Thomas Michael David Daniel Lucas Martin Robert Stefan Pablo Henri James John William Richard Joseph "
+        "Charles Christopher Matthew Anthony Donald Steven Andrew Paul Joshua Kenneth Kevin Brian George Timothy "
+        "Ronald Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon "
+        "Benjamin Samuel Gregory Alexander Patrick Jack Dennis Peter Adam Henry Nathan Douglas Zachary Kyle "
+        "Walter Ethan Jeremy Harold Carl Keith Roger Arthur Albert Simon Oliver Mohammed Muhammad Ahmed Ali Omar "
+        "Hassan Ibrahim Raj Arjun Rahul Wei Hiroshi Kenji Lars Sven Erik Hans Klaus Jürgen Wolfgang Matthias "
+        "Carlos Juan José Luis Miguel Diego Javier Marco Giovanni Luca Alessandro Pierre Jean François Piotr "
+        "Tomasz Mark Frank Bill Will Grant").split(),
+    "female_cyrillic": (
+        "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Анастасия Юлия Дарья Людмила Галина "
+        "Валентина Марина Ксения Виктория Полина Александра").split(),
+    "male_cyrillic": (
+        "Иван Сергей Дмитрий Андрей Алексей Михаил Павел Николай Александр Владимир Евгений Максим Игорь Олег "
+        "Юрий Виктор Антон Роман Константин Борис").split(),
 }
+#: Given names that are also words: names only with a surname.
+_ALSO_WORDS = "Grace Rose Hope Joy Faith Mark Frank Bill Will Grant".split()
 
 #: What counts as an entity, by kind. The first kind that matches wins.
 PATTERNS = {
@@ -39,8 +60,8 @@ PATTERNS = {
     "secret": r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)"
               r"(?<=(?i:password|passwd|secret|token|api[_-]?key)[A-Za-z0-9_-]{0,24}"
               r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{8,}",
-    "name": r"(?<!\p{L})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names)
-            + r")(?!\p{L})(?: \p{Lu}\p{Ll}+)?",
+    "name": r"(?<!\p{L})(?=\p{Lu})(?!(?:" + "|".join(_ALSO_WORDS) + r")(?!\p{L}| \p{Lu}\p{Ll}))(?:"
+            + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r")(?!\p{L})(?: \p{Lu}\p{Ll}+)?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -146,10 +167,24 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id",
         F.regexp_extract_all(text_column, F.lit(ENTITY), F.lit(0))).alias("at", "entity")), "found")
     surrogate = entity_surrogates(found.select("entity").distinct(), key)
     replaced = (found.join(surrogate, "entity").groupBy("_doc")
-                .agg(F.sort_array(F.collect_set(F.struct("at", "surrogate"))).alias("_new")))
-    text = let(F.split(text_column, ENTITY, -1), lambda parts: F.array_join(F.zip_with(
-        parts, F.col("_new"), lambda part, new: F.concat(part, F.coalesce(new["surrogate"], F.lit("")))), ""))
+                .agg(F.sort_array(F.collect_set(F.struct("at", "surrogate", "entity"))).alias("_new")))
+    # Surnames of persons named in full are replaced where they stand alone.
+    persons = F.filter("_new", lambda x: F.regexp_like(x["entity"], F.lit(r"^\p{L}+ \p{Lu}\p{Ll}+$")))
+    surname = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.array_distinct(F.transform(
+        persons, lambda x: F.substring_index(x["entity"], " ", -1))), "|"), F.lit(r")(?!\p{L})"))
+
+    def renamed(part: Column) -> Column:
+        return F.aggregate("_persons", part, lambda done, x: F.regexp_replace(
+            done, F.concat(F.lit(r"(?<!\p{L})"), F.substring_index(x["entity"], " ", -1), F.lit(r"(?!\p{L})")),
+            F.substring_index(x["surrogate"], " ", -1)))
+
+    clean = let(F.split(text_column, ENTITY, -1), lambda parts: F.struct(
+        F.array_join(F.zip_with(parts, F.col("_new"), lambda part, new: F.concat(
+            renamed(part), F.coalesce(new["surrogate"], F.lit("")))), "").alias("text"),
+        F.when(F.size("_persons") == 0, 0).otherwise(F.aggregate(parts, F.lit(0), lambda n, part: n + F.regexp_count(
+            part, F.col("_surname")))).alias("alone")))
     joined = docs.select(*own, document.alias("_doc")).join(replaced, "_doc", "left")
-    return joined.select(*[
-        F.when(F.col("_new").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_column else F.col(c)
-        for c in own], F.coalesce(F.size("_new"), F.lit(0)).alias("entities_replaced"))
+    joined = joined.withColumn("_persons", persons).withColumn("_surname", surname)
+    joined = joined.withColumn("_clean", F.when(F.col("_new").isNotNull(), clean))
+    return joined.select(*[F.coalesce("_clean.text", c).alias(c) if c == text_column else F.col(c) for c in own],
+                         F.coalesce(F.size("_new") + F.col("_clean.alone"), F.lit(0)).alias("entities_replaced"))

@@ -232,6 +232,17 @@ def test_secrets_are_found_after_keywords_of_any_case(spark):
     assert rows[1].text.startswith("API_KEY=") and "abcd1234efgh" not in rows[1].text
 
 
+def test_surnames_are_replaced_wherever_they_recur(spark):
+    # These persons are made up for the test.
+    docs = spark.createDataFrame([(1, "John Smith met Mary Jones. Smith left; Jones and Smithson will stay."),
+                                  (2, "Will Smith stay? Smith")], "doc_id long, text string")
+    first, second = surrogates.with_surrogates(docs, "key").orderBy("doc_id").collect()
+    found = re.fullmatch(r"\w+ (\w+) met \w+ (\w+)\. (\w+) left; (\w+) and Smithson will stay\.", first.text)
+    assert found[1] == found[3] != "Smith" and found[2] == found[4] != "Jones"
+    assert "John" not in first.text and "Mary" not in first.text and first.entities_replaced == 4
+    assert "Smith" not in second.text and second.entities_replaced == 2
+
+
 def test_web_packages_round_trip(spark, monkeypatch):
     html = "<p>" + "é" * 80
     pages = spark.createDataFrame([(3, "http://a/b c", html), (1, None, html), (2, "u", "short"), (4, "u", None),
