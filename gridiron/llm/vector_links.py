@@ -8,8 +8,8 @@ shard, from the top layer down, with a beam of the best vectors seen.
 Beams widen in two cases. A beam that holds links only may have missed some,
 so it is doubled; past ``widest`` the vector is compared with the whole shard.
 And for a sample of searches the true links are computed by comparing with
-the whole shard; as long as the found share is below ``recall``, all beams of
-that search double. All links are verified by their cosine in double
+the whole shard; as long as the share found of each one's links is on average
+below ``recall``, all beams of that search double. All links are verified by their cosine in double
 precision. Vectors that are equal are one vector with copies.
 """
 
@@ -160,12 +160,14 @@ class Graph:
         for at in range(0, len(queries), _AT_ONCE):
             some = queries[at:at + _AT_ONCE]
             audit = np.linspace(0, len(some) - 1, min(sample, len(some))).astype(np.int64)
-            true = len(self._close(some[audit], least)[0])
+            true = np.bincount(self._close(some[audit], least)[0], minlength=len(audit))
             start, width = self._descend(some, self.layers[1:]), beam
             while True:
                 found_q, found_v = self._widening(some, start, least, width, widest)
-                hits = np.isin(found_q, audit).sum()
-                if hits >= recall * true or width > widest:
+                # Each search counts the same, however many links it has.
+                hits = np.bincount(found_q, minlength=len(some))[audit]
+                shares = np.minimum(hits, true)[true > 0] / true[true > 0]
+                if shares.sum() >= recall * len(shares) or width > widest:
                     break
                 width *= 2
             out_q.append(found_q + at)

@@ -285,6 +285,21 @@ def test_vector_links_against_all_pairs(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
 
 
+def test_vector_audit_counts_every_search_the_same(monkeypatch):
+    """Beams that lose the links of small groups widen, beside a large group."""
+    draw, search = np.random.default_rng(4), vector_links.Graph._widening
+    centres = np.vstack([np.repeat(draw.normal(size=(1, 32)), 300, 0), np.repeat(draw.normal(size=(100, 32)), 2, 0)])
+    rows = centres + draw.normal(size=centres.shape) * 0.01
+    graph = vector_links.Graph.of((rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32))
+
+    def narrow(self, queries, start, least, width, widest):
+        q, v = search(self, queries, start, least, width, widest)
+        return (q[q < 300], v[q < 300]) if width == 32 else (q, v)
+    monkeypatch.setattr(vector_links.Graph, "_widening", narrow)
+    found, _ = graph.links(graph.vectors, 0.95)
+    assert (np.bincount(found, minlength=500)[300:] == 2).all()
+
+
 def test_empty_tables(docs):
     none, path = docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for out in (packing.packed(none, path), simhash.near_duplicates(none), line_dedup.without_repeated_lines(none),
