@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm import (line_dedup, mixing, packing, quality, sharding, simhash, surrogates,
+from gridiron.llm import (line_dedup, main_text, mixing, packing, quality, sharding, simhash, surrogates,
                           token_store, vector_links, web_archive)
 from gridiron.llm.expressions import words
 from gridiron.llm.files import stored
@@ -108,3 +108,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the fixed and the learned quality rules keep."""
     judged = quality_statistics(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"), ["doc_id"])
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.with_main_text(_read(spark, data_dir, "pages"), ["page_id", "url"])
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
