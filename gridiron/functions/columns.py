@@ -82,3 +82,8 @@ def seeded_hash(purpose: str, seed: int, *keys: str | Column) -> Column:
         parts.append(col(k).cast("string"))
     text = F.concat_ws(":", *parts)
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def week_start(day: str | Column) -> Column:
+    """The Tuesday on or before a date: games run from Thursday to Monday."""
+    return F.date_sub(col(day), F.pmod(F.datediff(col(day), F.lit("1970-01-06")), F.lit(7)))

@@ -165,11 +165,6 @@ def game_totals(plays: DataFrame) -> DataFrame:
     return grouped.groupBy(*keys).agg(*[C.sum0(c).alias(c) for c in GAME_TOTAL_COLUMNS])
 
 
-def safeties(plays: DataFrame) -> DataFrame:
-    """Safeties per (game, team), for win rates by safeties."""
-    return with_keys(plays).groupBy(*GAME_KEYS).agg(C.sum0("safety").alias("safeties"))
-
-
 # DuckDB statement of the live box score over a ``plays`` view, used by the
 # tests as an independent oracle.
 TEAM_GAMES_SQL = """

@@ -14,8 +14,11 @@ broadcast table adds the totals of all higher buckets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from gridiron.functions.ranking import bounded_broadcast
 
@@ -318,3 +321,51 @@ LEFT JOIN ({RECALL_SQL}) r ON r.model_id = m.model_id
 LEFT JOIN ({ROC_AUC_SQL}) u ON u.model_id = m.model_id
 LEFT JOIN ({PREDICTED_WIN_SHARE_SQL}) w ON w.model_id = m.model_id
 """
+
+
+# Shares of a Poisson draw with mean 1 that are at most 0, 1, 2, ...
+_POISSON_1 = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(12)]
+
+
+def metric_confidence(scores: DataFrame, seed: int = 42, redraws: int = 400, bins: int = 200,
+                      least_games: int = 30) -> DataFrame:
+    """Accuracy and area under the curve of each model with the range that 95 %
+    of random redraws of its games give.
+
+    A redraw takes each game as often as a Poisson draw of mean 1 says, which is
+    how often a game comes up when as many games as there are get drawn with
+    replacement. The draw is a hash of the game, so all redraws are made in one
+    pass, wherever the rows are. For the ranges, a model's scores are grouped
+    into ``bins`` of about equal size; the values themselves are exact. Models
+    with fewer than ``least_games`` games have no range.
+    """
+    rows = scores.filter("label is not null and prediction is not null and proba_a_wins is not null")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = _cumulative(threshold_counts(rows)).select(
+        "model_id", F.col("threshold").alias("proba_a_wins"),
+        F.floor(bins * (F.col("tp") + F.col("fp") - 1) / (F.col("P") + F.col("N"))).cast("int").alias("bin"))
+    games = rows.join(ranked, ["model_id", "proba_a_wins"]).groupBy("model_id", "game_id", "bin").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("right"))
+    uniform = F.pmod(F.xxhash64(F.lit(seed), "game_id", "draw"), F.lit(1 << 50)) / float(1 << 50)
+    drawn = games.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(redraws)))).withColumn("u", uniform)
+    drawn = drawn.withColumn("times", sum((F.col("u") >= share).cast("int") for share in _POISSON_1)).filter("times > 0")
+    sums = drawn.groupBy("model_id", "draw", "bin").agg(
+        *[F.sum(F.col(c) * F.col("times")).alias(c) for c in ("pos", "neg", "right")])
+    above = Window.partitionBy("model_id", "draw").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("before", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+    each = sums.groupBy("model_id", "draw").agg(
+        (F.sum("right") / F.sum(F.col("pos") + F.col("neg"))).alias("accuracy"),
+        F.try_divide(F.sum(F.col("neg") * (F.col("before") + F.col("pos") / 2)),
+                     F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
+    ranges = each.groupBy("model_id").agg(*[
+        F.percentile(metric, F.array(F.lit(0.025), F.lit(0.975))).alias(f"{metric}_range")
+        for metric in ("accuracy", "auc")])
+    values = (rows.groupBy("model_id").agg(F.count_distinct("game_id").alias("n_games"))
+              .join(model_accuracy(rows), "model_id").join(roc_auc(rows), "model_id").join(ranges, "model_id"))
+    metric = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"{m}_range").alias("range"))
+                                 for m in ("accuracy", "auc")]))
+    known = (F.col("n_games") >= least_games) & F.col("m.value").isNotNull()
+    return values.select("model_id", "n_games", metric.alias("m")).select(
+        "model_id", "m.metric", "n_games", "m.value", F.when(known, F.col("m.range")[0]).alias("low"),
+        F.when(known, F.col("m.range")[1]).alias("high"))

@@ -220,13 +220,11 @@ def fit_kernel_svm(ts: TrainingSet, n_components: int = 200, gamma: float | None
     # Independent fits of many short jobs each, so they run side by side.
     with ThreadPoolExecutor(max_workers=fe.CALIBRATION_FOLDS + 1) as pool:
         svm, *others = pool.map(without, [None, *range(fe.CALIBRATION_FOLDS)])
-    held_out = None
-    for fold, other in enumerate(others):
-        if other is None:
-            continue
-        part = other.transform(train.filter(F.col("fold") == fold)).select(
-            "label", vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
-        held_out = part if held_out is None else held_out.unionByName(part)
+    unseen = [(other, train.filter(F.col("fold") == fold)) for fold, other in enumerate(others) if other is not None]
+    # Too few games to leave any out: calibrate on those that were fitted.
+    held_out = reduce(DataFrame.unionByName, [
+        model.transform(part).select("label", vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
+        for model, part in unseen or [(svm, train)]])
     margins = held_out.withColumn("margin_vec", array_to_vector(F.array("margin")))
     platt = LogisticRegression(featuresCol="margin_vec", labelCol="label", regParam=0.0,
                                maxIter=100).fit(margins)
@@ -262,7 +260,8 @@ def fit_summary(name: str, model, ts: TrainingSet) -> DataFrame:
     te = accuracy_of(scored(model, ts.test, name)).select(
         "model_id", F.col("n_rows").alias("n_test"), F.col("accuracy").alias("test_accuracy"))
     return tr.join(te, "model_id", "full").select(
-        F.col("model_id").alias("model"), "n_train", "n_test", "train_accuracy", "test_accuracy")
+        F.col("model_id").alias("model"), *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_train", "n_test")],
+        "train_accuracy", "test_accuracy")
 
 
 def season_backtest(games: DataFrame, parallelism: int = 4) -> DataFrame:

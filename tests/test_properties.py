@@ -140,7 +140,7 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
     approx = {r["column_name"]: r for r in storage.approx_profile_quantiles(spark, sf001).collect()}
     for name in ["play_id", "yards_gained", "ingested_at"]:
         col = F.unix_micros("ingested_at") if name == "ingested_at" else F.col(name)
-        values = sorted(float(r[0]) for r in plays.select(col.cast("double")).collect() if r[0] is not None)
+        values = sorted(r[0] for r in plays.select(col.cast("bigint")).collect() if r[0] is not None)
         n = len(values)
         assert approx[name]["n"] == n
         for p, key in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
