@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.expressions import let
+from gridiron.llm.expressions import WHITE, let
 from gridiron.llm.files import stored
 
 _BLANKS = " \t\x0b\x0c\r"  # white space within a line
 _APART = 16  # a run starts at one of so many consecutive words, or more
+_PLACE_BITS = 31
+_LINES, _WORDS, _WHOLE = range(3)
 
 
 def _pieces(text: Column) -> Column:
@@ -27,39 +29,67 @@ def _pieces(text: Column) -> Column:
         F.split(body, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))
 
 
+def _upto(n: Column) -> Column:
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _starts(hashes: Column, n: Column) -> Column:
+    """The places of the first least hash among each ``_APART`` consecutive
+    words, of which the first ``n`` begin. Windows double until they have that
+    length. A hash carries its place in its lower bits, so the least one tells
+    where it is."""
+    least = F.transform(hashes, lambda h, i: F.shiftleft(F.shiftright(h, _PLACE_BITS), _PLACE_BITS)
+                        .bitwiseOR(i.cast("long")))
+
+    def doubled(least: Column, width: int) -> Column:
+        return let(least, lambda all_: F.zip_with(
+            all_, F.slice(all_, width + 1, F.size(all_)), lambda one, other: F.least(one, other)))
+
+    width = 1
+    while width < _APART:
+        least, width = doubled(least, width), 2 * width
+    place = F.lit((1 << _PLACE_BITS) - 1)
+    return F.transform(F.array_distinct(F.slice(least, F.lit(1), n)), lambda x: x.bitwiseAND(place).cast("int"))
+
+
 def _runs(text: Column, window: int, passage: int) -> Column:
-    """All hashed runs of a text, with the places of their first and last words."""
+    """All hashed runs of a text with words. The place of a run is that of its first line
+    or word, times three, plus its kind."""
     length = passage - _APART + 1
-    run = "array<struct<hash:bigint,start:int,stop:int>>"
-
-    def upto(n: Column) -> Column:
-        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def of_lines(pieces: Column) -> Column:
-        lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(_BLANKS))) > 0),
-                            lambda x: F.xxhash64(x))
-        ends = F.filter(F.transform(pieces, lambda p, i: F.when(
-            p.contains("\n") | (i == F.size(pieces) - 1), i)), lambda i: i.isNotNull())
-        return let(F.struct(lines.alias("lines"), ends.alias("ends")), lambda x: F.transform(
-            upto(F.size(x["lines"]) - window + 1), lambda i: F.struct(
-                F.xxhash64(*[x["lines"][i + k] for k in range(window)]).alias("hash"),
-                F.when(i == 0, 0).otherwise(F.get(x["ends"], i - 1) + 1).alias("start"),
-                x["ends"][i + window - 1].alias("stop"))))
+    run = "array<struct<hash:bigint,place:int>>"
+
+    def of_lines(lines: Column) -> Column:
+        return F.transform(_upto(F.size(lines) - window + 1), lambda i: F.struct(
+            F.xxhash64(*[lines[i + k] for k in range(window)]).alias("hash"), (3 * i + _LINES).alias("place")))
 
     def of_words(hashes: Column) -> Column:
-        # The first least hash among _APART consecutive words starts a run.
-        starts = F.array_distinct(F.transform(upto(F.size(hashes) - passage + 1), lambda i: let(
-            F.slice(hashes, i + 1, _APART),
-            lambda near: i + F.array_position(near, F.array_min(near)).cast("int") - 1)))
-        whole = F.array(F.struct(F.xxhash64(F.lit("whole"), hashes).alias("hash"), F.lit(0).alias("start"),
-                                 (F.size(hashes) - 1).alias("stop")))
+        n = F.greatest(F.size(hashes) - passage + 1, F.lit(0))
+        starts = F.when(n > 0, _starts(hashes, n)).otherwise(F.array().cast("array<int>"))
+        whole = F.array(F.struct(F.xxhash64(F.lit("whole"), hashes).alias("hash"), F.lit(_WHOLE).alias("place")))
         return F.concat(F.transform(starts, lambda i: F.struct(
-            F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash"), i.alias("start"),
-            (i + length - 1).alias("stop"))).cast(run), F.when(F.size(hashes) > 0, whole.cast(run))
-            .otherwise(F.array().cast(run)))
+            F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash"), (3 * i + _WORDS).alias("place"))).cast(run),
+            whole.cast(run))
+
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(_BLANKS))) > 0),
+                        lambda x: F.xxhash64(x))
+    return F.concat(let(lines, of_lines).cast(run), let(
+        F.transform(F.split(F.btrim(text, F.lit(_BLANKS + "\n")), WHITE), lambda w: F.xxhash64(w)), of_words))
+
+
+def _spans(text: Column, places: Column, window: int, passage: int) -> Column:
+    """The first and last words of runs, in order."""
+    def found(pieces: Column) -> Column:
+        last = F.size(pieces) - 1
+        ends = F.filter(F.transform(pieces, lambda p, i: F.when(p.contains("\n") | (i == last), i)), lambda i: i.isNotNull())
 
-    return let(_pieces(text), lambda pieces: F.concat(of_lines(pieces).cast(run), let(
-        F.transform(pieces, lambda p: F.xxhash64(F.rtrim(p, F.lit(_BLANKS + "\n")))), of_words)))
+        def span(ends: Column, place: Column) -> Column:
+            at, kind = F.floor(place / 3).cast("int"), place % 3
+            first = F.when(kind == _WORDS, at).when((kind == _WHOLE) | (at == 0), 0).otherwise(F.get(ends, at - 1) + 1)
+            stop = F.when(kind == _WORDS, at + passage - _APART).when(kind == _WHOLE, last).otherwise(
+                F.get(ends, at + window - 1))
+            return F.struct(first.alias("start"), stop.alias("stop"))
+        return let(ends, lambda all_: F.array_sort(F.transform(places, lambda place: span(all_, place))))
+    return let(_pieces(text), found)
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -110,20 +140,23 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     named lines_removed is replaced.
     """
     own = [c for c in docs.columns if c != "lines_removed"]
-    document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    found = stored(docs.where(F.col(text_column).isNotNull()).select(document.alias("doc"), F.explode(
-        _runs(F.col(text_column), window, passage)).alias("run")).select("doc", "run.*"), "runs")
-    place = F.struct("doc", "start")
-    first = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last"))
-    later = found.join(first, "hash").where(place != F.col("first")).select("doc", "start", "stop")
-    spans = later.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    joined = docs.select(*own, document.alias("_doc")).join(
-        spans.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    joined = joined.withColumn("_clean", F.when(F.col("spans").isNotNull(), _without(F.col(text_column), F.col("spans"))))
-
-    def lines(text: str) -> Column:
-        return F.when(F.col(text) == "", 0).otherwise(F.size(F.split(text, "\n")))
-    return joined.select(*[F.coalesce("_clean", c).alias(c) if c == text_column else F.col(c) for c in own],
-                         F.when(F.col("spans").isNull(), 0).otherwise(
-                             F.greatest(F.lit(1), lines(text_column) - lines("_clean"))).alias("lines_removed"))
+    text, key = F.col(text_column), F.col(id_column)
+    # A short hash is enough among rows that share an id.
+    document = [key.alias("id"), F.when(key.isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long")).alias("version")]
+    found = stored(docs.where(F.btrim(text, F.lit(_BLANKS + "\n")) != "").select(*document, F.explode(_runs(text, window, passage)).alias("run"))
+                   .select("id", "version", "run.*"), "runs")
+    place = F.struct("id", "version", "place")
+    first = found.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = found.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
+    # Stored, as its size then decides how it is joined.
+    repeated = stored(later.groupBy("id", "version").agg(F.collect_set("place").alias("places")), "repeated")
+    rows = docs.select(F.struct(*own).alias("row"), text.alias("text"), *document)
+    same = rows["id"].eqNullSafe(repeated["id"]) & (rows["version"] == repeated["version"])
+    joined = rows.join(repeated, same, "left").select("row", "text", F.when(
+        F.col("places").isNotNull(), _without(F.col("text"), _spans(F.col("text"), F.col("places"), window, passage))).alias("clean"))
+
+    def lines(part: str) -> Column:
+        return F.when(F.col(part) == "", 0).otherwise(F.size(F.split(part, "\n")))
+    return joined.select(*[F.coalesce("clean", "text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in own],
+                         F.when(F.col("clean").isNull(), 0).otherwise(
+                             F.greatest(F.lit(1), lines("text") - lines("clean"))).alias("lines_removed"))
