@@ -10,15 +10,25 @@ document id and place stays. The words of later ones are removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import repeat
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from gridiron.llm.expressions import WHITE, let
+from gridiron.llm.expressions import let
 from gridiron.llm.files import stored
 
 _BLANKS = " \t\x0b\x0c\r"  # white space within a line
 _APART = 16  # a run starts at one of so many consecutive words, or more
 _PLACE_BITS = 31
+_BATCH_RUNS = 1 << 18  # runs that are handed over at once
+#: Odd multipliers, the same everywhere, for hashes of several words or lines.
+_MIX = np.random.default_rng(7).integers(1, 1 << 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
 _LINES, _WORDS, _WHOLE = range(3)
 
 
@@ -29,51 +39,49 @@ def _pieces(text: Column) -> Column:
         F.split(body, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))
 
 
-def _upto(n: Column) -> Column:
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-
-def _starts(hashes: Column, n: Column) -> Column:
-    """The places of the first least hash among each ``_APART`` consecutive
-    words, of which the first ``n`` begin. Windows double until they have that
-    length. A hash carries its place in its lower bits, so the least one tells
-    where it is."""
-    least = F.transform(hashes, lambda h, i: F.shiftleft(F.shiftright(h, _PLACE_BITS), _PLACE_BITS)
-                        .bitwiseOR(i.cast("long")))
-
-    def doubled(least: Column, width: int) -> Column:
-        return let(least, lambda all_: F.zip_with(
-            all_, F.slice(all_, width + 1, F.size(all_)), lambda one, other: F.least(one, other)))
-
-    width = 1
-    while width < _APART:
-        least, width = doubled(least, width), 2 * width
-    place = F.lit((1 << _PLACE_BITS) - 1)
-    return F.transform(F.array_distinct(F.slice(least, F.lit(1), n)), lambda x: x.bitwiseAND(place).cast("int"))
-
-
-def _runs(text: Column, window: int, passage: int) -> Column:
-    """All hashed runs of a text with words. The place of a run is that of its first line
-    or word, times three, plus its kind."""
+def _runs(text: str, window: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and places of all runs of a text with words. A run's place is
+    that of its first line or word, times three, plus its kind."""
+    lines = [xxh64_intdigest(line.encode()) for line in text.split("\n") if line.strip(_BLANKS)]
+    lines = np.array(lines, np.uint64)
+    n_lines = max(len(lines) - window + 1, 0)
+    of_lines = sum(lines[k:k + n_lines] * _MIX[k] for k in range(window)) + _MIX[-1]
+    found = text.encode().split()
+    hashes = np.fromiter(map(xxh64_intdigest, found, repeat(42)), np.uint64, len(found))
+    # The least hash among _APART consecutive words starts a run. It carries its
+    # place in its lower bits. Windows double until they are that long.
+    least, width = hashes.view(np.int64) >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes)), 1
+    while width < min(_APART, len(least)):
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    starts = np.unique(least[:max(len(hashes) - passage + 1, 0)] & (1 << _PLACE_BITS) - 1)
     length = passage - _APART + 1
-    run = "array<struct<hash:bigint,place:int>>"
-
-    def of_lines(lines: Column) -> Column:
-        return F.transform(_upto(F.size(lines) - window + 1), lambda i: F.struct(
-            F.xxhash64(*[lines[i + k] for k in range(window)]).alias("hash"), (3 * i + _LINES).alias("place")))
-
-    def of_words(hashes: Column) -> Column:
-        n = F.greatest(F.size(hashes) - passage + 1, F.lit(0))
-        starts = F.when(n > 0, _starts(hashes, n)).otherwise(F.array().cast("array<int>"))
-        whole = F.array(F.struct(F.xxhash64(F.lit("whole"), hashes).alias("hash"), F.lit(_WHOLE).alias("place")))
-        return F.concat(F.transform(starts, lambda i: F.struct(
-            F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash"), (3 * i + _WORDS).alias("place"))).cast(run),
-            whole.cast(run))
-
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(_BLANKS))) > 0),
-                        lambda x: F.xxhash64(x))
-    return F.concat(let(lines, of_lines).cast(run), let(
-        F.transform(F.split(F.btrim(text, F.lit(_BLANKS + "\n")), WHITE), lambda w: F.xxhash64(w)), of_words))
+    of_words = (hashes[starts[:, None] + np.arange(length)] * _MIX[:length]).sum(axis=1, dtype=np.uint64)
+    whole = np.array([xxh64_intdigest(hashes.tobytes())], np.uint64)
+    return (np.concatenate([of_lines, of_words, whole]).view(np.int64),
+            np.concatenate([3 * np.arange(n_lines) + _LINES, 3 * starts + _WORDS, [_WHOLE]]).astype(np.int32))
+
+
+def _all_runs(docs: DataFrame, window: int, passage: int) -> DataFrame:
+    """``id``, ``version``, ``hash`` and ``place`` of every run of ``docs``, which
+    has an id, a version and a text."""
+    schema = T.StructType([*docs.schema.fields[:2], T.StructField("hash", T.LongType()), T.StructField("place", T.IntegerType())])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[int] = []
+            runs: list[tuple[np.ndarray, np.ndarray]] = []
+            waiting = 0
+            for i, text in enumerate(batch.column("text")):
+                rows.append(i)
+                runs.append(_runs(text.as_py(), window, passage))
+                waiting += len(runs[-1][0])
+                if waiting > _BATCH_RUNS or i == batch.num_rows - 1:
+                    at = pa.array(np.repeat(rows, [len(h) for h, _ in runs]))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(at), batch.column(1).take(at), *(
+                            pa.array(np.concatenate(x)) for x in zip(*runs))], schema.names)
+                    rows, runs, waiting = [], [], 0
+    return docs.mapInArrow(search, schema)
 
 
 def _spans(text: Column, places: Column, window: int, passage: int) -> Column:
@@ -143,8 +151,8 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     text, key = F.col(text_column), F.col(id_column)
     # A short hash is enough among rows that share an id.
     document = [key.alias("id"), F.when(key.isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long")).alias("version")]
-    found = stored(docs.where(F.btrim(text, F.lit(_BLANKS + "\n")) != "").select(*document, F.explode(_runs(text, window, passage)).alias("run"))
-                   .select("id", "version", "run.*"), "runs")
+    filled = docs.where(F.btrim(text, F.lit(_BLANKS + "\n")) != "").select(*document, text.alias("text"))
+    found = stored(_all_runs(filled, window, passage), "runs")
     place = F.struct("id", "version", "place")
     first = found.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = found.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
