@@ -5,7 +5,9 @@ made from a keyed hash of the entity, wherever it occurs, so that texts still
 say who is who. A surrogate keeps its entity's format: digits stay digits,
 letters keep their case and script, marks stay in place, given names keep
 their gender. No two entities share a surrogate and no surrogate is an entity
-of the texts: those that clash are hashed anew until none does.
+of the texts: those that clash are hashed anew until none does. Where a format
+has too few values for all its entities, such as addresses of one letter,
+surrogates become longer with each further attempt, so that there is an end.
 """
 
 from __future__ import annotations
@@ -63,6 +65,8 @@ PATTERNS = {
     "name": r"(?<!\p{L})(?=\p{Lu})(?!(?:" + "|".join(_ALSO_WORDS) + r")(?!\p{L}| \p{Lu}\p{Ll}))(?:"
             + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r")(?!\p{L})(?: \p{Lu}\p{Ll}+)?",
 }
+#: Attempts before surrogates become longer than what they replace.
+_SAME_LENGTH = 4
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -111,17 +115,23 @@ def _surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Colum
     seed = F.sha2(F.concat_ws("/", F.lit(key), kind, attempt.cast("string"), entity), 256)
     pick = F.pmod(F.xxhash64(seed), F.lit(1 << 40))
     whole = F.lit(False)
+    longer = F.greatest(attempt - (_SAME_LENGTH - 1), F.lit(0))
+
+    def extended(text: Column, character: str) -> Column:
+        return F.concat(text, F.repeat(F.lit(character), longer))
     local, given = F.substring_index(entity, "@", 1), F.substring_index(entity, " ", 1)
     octet = [F.pmod(F.shiftright(pick, 8 * i), F.lit(256)).cast("string") for i in range(3)]
     prefix = F.regexp_extract(entity, r"^(\+\d{1,3}(?=\D)|AKIA|ASIA|)", 1)
     rest = F.substring(entity, F.length(prefix) + 1, F.length(entity))
     family = F.substring(entity, F.length(given) + 1, F.length(entity))
-    return (F.when(kind == "email", F.concat(_same_format(local, seed, whole), F.lit("@mail"),
+    return (F.when(kind == "email", F.concat(_same_format(extended(local, "x"), seed, whole), F.lit("@mail"),
                                              (pick % 100).cast("string"), F.lit(".example")))
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octet))
-            .when(kind == "name", F.concat(_given_names(key)[given], _same_format(family, seed, whole)))
+            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octet, F.when(
+                longer > 0, _same_format(extended(F.lit(""), "0"), seed, whole))))
+            .when(kind == "name", F.concat(_given_names(key)[given], _same_format(
+                extended(family, "x"), seed, whole)))
             .otherwise(F.concat(prefix, _same_format(
-                rest, seed, F.regexp_like(entity, F.lit("^([0-9a-f]+|[0-9A-F]+)$"))))))
+                extended(rest, "0"), seed, F.regexp_like(entity, F.lit("^([0-9a-f]+|[0-9A-F]+)$"))))))
 
 
 def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -178,13 +188,15 @@ def with_surrogates(docs: DataFrame, key: str, id_column: str = "doc_id",
             done, F.concat(F.lit(r"(?<!\p{L})"), F.substring_index(x["entity"], " ", -1), F.lit(r"(?!\p{L})")),
             F.substring_index(x["surrogate"], " ", -1)))
 
-    clean = let(F.split(text_column, ENTITY, -1), lambda parts: F.struct(
+    clean = let(F.split("_text", ENTITY, -1), lambda parts: F.struct(
         F.array_join(F.zip_with(parts, F.col("_new"), lambda part, new: F.concat(
             renamed(part), F.coalesce(new["surrogate"], F.lit("")))), "").alias("text"),
         F.when(F.size("_persons") == 0, 0).otherwise(F.aggregate(parts, F.lit(0), lambda n, part: n + F.regexp_count(
             part, F.col("_surname")))).alias("alone")))
-    joined = docs.select(*own, document.alias("_doc")).join(replaced, "_doc", "left")
+    joined = docs.select(F.struct(*own).alias("_row"), F.col(text_column).alias("_text"), document.alias("_doc")).join(
+        replaced, "_doc", "left")
     joined = joined.withColumn("_persons", persons).withColumn("_surname", surname)
     joined = joined.withColumn("_clean", F.when(F.col("_new").isNotNull(), clean))
-    return joined.select(*[F.coalesce("_clean.text", c).alias(c) if c == text_column else F.col(c) for c in own],
+    return joined.select(*[F.coalesce("_clean.text", "_text").alias(c) if c == text_column else F.col("_row")[c].alias(c)
+                           for c in own],
                          F.coalesce(F.size("_new") + F.col("_clean.alone"), F.lit(0)).alias("entities_replaced"))
