@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = web_archive.read_packages(web_archive.write_packages(pages))
     kind = pages.schema["page_id"].dataType
     return records.select(F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest",
-                          "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+                          "record_type", F.col("refers_to_page").cast(kind).alias("refers_to"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

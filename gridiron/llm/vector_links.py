@@ -6,11 +6,13 @@ does so for a small part of the layer below. Every vector is searched in every
 shard, from the top layer down, with a beam of the best vectors seen.
 
 Beams widen in two cases. A beam that holds links only may have missed some,
-so it is doubled; past ``widest`` the vector is compared with the whole shard.
-And for a sample of searches the true links are computed by comparing with
-the whole shard; as long as the share found of each one's links is on average
-below ``recall``, all beams of that search double. All links are verified by their cosine in double
-precision. Vectors that are equal are one vector with copies.
+so it is made wider; past ``widest`` the vector is compared with the whole
+shard. And every shard is audited once when it is built: for a sample of its
+vectors, of a size that does not grow with the shard, the true links are
+computed by comparing with all of it. As long as the share found of each one's
+links is on average below ``recall``, the beam that searches of this shard
+start with doubles. All links are verified by their cosine in double precision.
+Vectors that are equal are one vector with copies.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from gridiron.llm import files
 from gridiron.llm.components import components, labels
 
 _AT_ONCE = 512  # searches that advance together
-_TASK_ROWS = 4_000  # vectors that one task searches in all shards
+_TASK_ROWS = 20_000  # vectors that one task searches in all shards, at most
+_LEAST_TASKS = 24  # small tables are dealt more finely
+_HELD_BYTES = 1 << 26  # vectors for which a task loads all shards once
 
 
 def _select(near: np.ndarray, sims: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
@@ -153,23 +157,31 @@ class Graph:
             v.append(b)
         return np.concatenate(q), np.concatenate(v)
 
-    def links(self, queries: np.ndarray, least: float, beam: int = 32, widest: int = 512,
-              recall: float = 0.99, sample: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    def audited_beam(self, least: float, beam: int = 32, widest: int = 512, recall: float = 0.99,
+                     sample: int = 1024) -> int:
+        """The beam with which searches find the share ``recall`` of links,
+        measured on ``sample`` vectors; past ``widest``, all are compared."""
+        own = self.vectors[np.linspace(0, len(self.vectors) - 1, min(sample, len(self.vectors))).astype(np.int64)]
+        # Each vector finds itself, which says nothing about its links.
+        true = np.bincount(self._close(own, least)[0], minlength=len(own)) - 1
+        own, true = own[true > 0], true[true > 0]
+        while len(own) and beam <= widest:
+            found, _ = self.links(own, least, beam, widest)
+            # Each search counts the same, however many links it has.
+            shares = np.clip(np.bincount(found, minlength=len(own)) - 1, 0, true) / true
+            if shares.mean() >= recall:
+                break
+            beam *= 2
+        return beam
+
+    def links(self, queries: np.ndarray, least: float, beam: int = 32,
+              widest: int = 512) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, vector) of at least the similarity ``least``."""
         out_q, out_v = [], []
         for at in range(0, len(queries), _AT_ONCE):
             some = queries[at:at + _AT_ONCE]
-            audit = np.linspace(0, len(some) - 1, min(sample, len(some))).astype(np.int64)
-            true = np.bincount(self._close(some[audit], least)[0], minlength=len(audit))
-            start, width = self._descend(some, self.layers[1:]), beam
-            while True:
-                found_q, found_v = self._widening(some, start, least, width, widest)
-                # Each search counts the same, however many links it has.
-                hits = np.bincount(found_q, minlength=len(some))[audit]
-                shares = np.minimum(hits, true)[true > 0] / true[true > 0]
-                if shares.sum() >= recall * len(shares) or width > widest:
-                    break
-                width *= 2
+            start = self._descend(some, self.layers[1:])
+            found_q, found_v = self._widening(some, start, least, beam, widest)
             out_q.append(found_q + at)
             out_v.append(found_v)
         return np.concatenate(out_q), np.concatenate(out_v)
@@ -194,6 +206,18 @@ def _unit(column: pa.Array) -> np.ndarray:
                                     axis=1, keepdims=True) / s
 
 
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together up to ``_HELD_BYTES``."""
+    parts = []
+    for batch in batches:
+        parts += [batch] if batch.num_rows else []
+        if sum(b.nbytes for b in parts) >= _HELD_BYTES:
+            yield pa.Table.from_batches(parts).combine_chunks()
+            parts = []
+    if parts:
+        yield pa.Table.from_batches(parts).combine_chunks()
+
+
 def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                     least: float = 0.95, shard_rows: int = 100_000, least_shards: int = 6,
                     recall: float = 0.99) -> DataFrame:
@@ -222,7 +246,8 @@ def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column:
     found = None
     for length, n in sizes:
         own = classes.where(F.col("length") == length)
-        part = _links(own, least, max(least_shards, -(-n // shard_rows)), -(-n // _TASK_ROWS), recall)
+        part = _links(own, least, max(least_shards, -(-n // shard_rows)),
+                      max(-(-n // _TASK_ROWS), min(_LEAST_TASKS, -(-n // 500))), recall)
         found = part if found is None else found.unionByName(part)
     if found is None:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
@@ -257,7 +282,7 @@ def _links(classes: DataFrame, least: float, shards: int, tasks: int, recall: fl
         task, data = TaskContext.get(), io.BytesIO()
         path = f"{folder}/{task.partitionId()}-{task.taskAttemptId()}.npz"
         np.savez(data, *graph.layers, unit=unit, node=own.column("node").to_numpy(),
-                 copies=own.column("copies").to_numpy())
+                 copies=own.column("copies").to_numpy(), beam=graph.audited_beam(least - 1e-5, recall=recall))
         with files.create(path) as out:
             out.write(data.getbuffer())
         yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
@@ -269,17 +294,15 @@ def _links(classes: DataFrame, least: float, shards: int, tasks: int, recall: fl
     paths = [r[0] for r in files.stored(dealt(shards).mapInArrow(build, "path string"), "graphs").collect()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit, node = _unit(batch.column("vector")), batch.column("node").to_numpy()
+        for held in _held(batches):
+            unit, node = _unit(held.column("vector").chunk(0)), held.column("node").to_numpy()
             n, edges = np.zeros(len(node), np.int64), np.zeros((2, 0), np.int64)
             for path in paths:
                 with files.open_random(path) as source:
                     shard = np.load(io.BytesIO(source.read()))
-                layers = [shard[f"arr_{i}"] for i in range(len(shard.files) - 3)]
+                layers = [shard[f"arr_{i}"] for i in range(len(shard.files) - 4)]
                 graph, their, copies = Graph(shard["unit"].astype(np.float32), layers), shard["node"], shard["copies"]
-                q, v = graph.links(unit.astype(np.float32), least - 1e-5, recall=recall)
+                q, v = graph.links(unit.astype(np.float32), least - 1e-5, int(shard["beam"]))
                 exact = np.zeros(len(q), bool)
                 for at in range(0, len(q), 100_000):
                     s = slice(at, at + 100_000)

@@ -249,10 +249,12 @@ def test_web_packages_round_trip(spark, monkeypatch):
                                    (5, "u", "short"), (None, "u", html)], "page_id long, url string, html string")
     packages = web_archive.write_packages(web_archive.with_references(pages))
     rows = {r.page: r for r in web_archive.read_packages(packages).collect()}
-    assert {k: (r.record_type, r.refers_to) for k, r in rows.items()} == {
+    assert {k: (r.record_type, r.refers_to_page) for k, r in rows.items()} == {
         "1": ("response", None), "3": ("revisit", "1"), None: ("revisit", "1"), "2": ("response", None),
         "4": ("response", None), "5": ("response", None)}
     assert bytes(rows["1"].payload).decode() == html and rows["3"].payload_bytes == len(html.encode())
+    assert (rows["1"].url, rows["2"].url) == (None, "u")
+    assert all(r.record_id and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.date) for r in rows.values())
 
 
 def test_directories_with_64_bit_offsets(tmp_path, monkeypatch):
@@ -296,7 +298,8 @@ def test_vector_audit_counts_every_search_the_same(monkeypatch):
         q, v = search(self, queries, start, least, width, widest)
         return (q[q < 300], v[q < 300]) if width == 32 else (q, v)
     monkeypatch.setattr(vector_links.Graph, "_widening", narrow)
-    found, _ = graph.links(graph.vectors, 0.95)
+    beam = graph.audited_beam(0.95)
+    found, _ = graph.links(graph.vectors, 0.95, beam)
     assert (np.bincount(found, minlength=500)[300:] == 2).all()
 
 
