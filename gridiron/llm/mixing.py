@@ -11,9 +11,12 @@ of words between their fractions goes on until one of them is 0 or 1, and the
 other one meets the next document. Blocks of documents do this side by side.
 The one document that stays open in each block meets those of other blocks of
 its source in the next level of the tree, until one document per source is
-left, which is rounded alone. What a source then has too much or too little is
-made up by reversing decisions of any level. Randomness comes from hashes of
-the documents, so reruns agree whatever the partitioning.
+left, which is rounded by chance. What that leaves a source too much or too
+little is made up by reversing decisions of documents that fit into it, in
+random order, whatever the source's size. Documents larger than that are never
+reversed for it, so theirs is the exact probability; that of small documents
+moves by little. Randomness comes from hashes of the documents, so reruns agree
+whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -92,30 +95,12 @@ def _start(ones: Column) -> Column:
 
 
 def _settle(state: Column, seed: int) -> Column:
-    """All decisions of a source's last block. The open document is rounded
-    by chance. What that takes too much or too little is made up, from the
-    largest document on, by reversing decisions that bring the source nearer
-    to its target."""
+    """All decisions of a source's last block; its open document is rounded
+    by chance."""
     one = state["open"]
     chance = F.pmod(F.xxhash64(F.lit(seed), one["order"]), F.lit(1 << 40)) / float(1 << 40)
-
-    def with_last(extra: Column) -> Column:
-        ones = F.concat(state["done"], F.array(F.struct(one["item"].alias("item"), extra.alias("extra"))))
-        sized = F.sort_array(F.transform(ones, lambda x: F.struct(
-            (x["item"]["item"]["size"] * x["item"]["rows"]).cast("double").alias("size"), x.alias("x"))), asc=False)
-
-        def revise(sum_: Column, one_: Column) -> Column:
-            change = one_["size"] * (1 - 2 * one_["x"]["extra"])
-            return let(F.abs(sum_["excess"] + change) < F.abs(sum_["excess"]), lambda reverse: F.struct(
-                F.when(reverse, sum_["excess"] + change).otherwise(sum_["excess"]).alias("excess"),
-                F.concat(sum_["done"], F.array(F.struct(
-                    one_["x"]["item"].alias("item"),
-                    F.when(reverse, 1 - one_["x"]["extra"]).otherwise(one_["x"]["extra"]).alias("extra"))))
-                .alias("done")))
-        return F.aggregate(sized, F.struct((one["weight"] * (extra - one["p"])).alias("excess"),
-                                           F.slice(ones, 1, 0).alias("done")), revise)["done"]
-
-    return let((chance < one["p"]).cast("int"), with_last)
+    return F.concat(state["done"], F.array(F.struct(
+        one["item"].alias("item"), (chance < one["p"]).cast("int").alias("extra"))))
 
 
 def _corrected(decided: DataFrame, seed: int) -> DataFrame:

@@ -195,6 +195,20 @@ def test_mix_meets_targets_of_large_sources(spark):
         assert max(abs(r.taken - r.target) for r in taken.collect()) <= 75
 
 
+def test_documents_of_small_sources_are_taken_as_often_as_their_probability_says(spark):
+    """In each source, one document has almost half of the words."""
+    rows = [(100 * s + i, f"s{s:03d}", 1000 if i == 0 else 95 + (7 * s + 13 * i) % 11) for s in range(300) for i in range(12)]
+    taken = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long"), ["doc_id"]).collect()
+    open_ones = [r for r in taken if r.target < r.source_size]  # due with probability 1/2
+    for large in (True, False):
+        copies = [r.copies for r in open_ones if (r.item["size"] == 1000) == large]
+        assert abs(sum(copies) / len(copies) - 0.5) < 0.1
+    total = {}
+    for r in taken:
+        total[r.item.source] = total.get(r.item.source, -r.target) + r.item["size"] * r.copies
+    assert max(map(abs, total.values())) <= 105  # never more than a small document
+
+
 def test_shards_are_contiguous_and_balanced(docs):
     sized = docs.withColumn("bytes", F.octet_length("text"))
     rows = sorted(sharding.balanced_shards(sized, "doc_id", "bytes", 4).collect(),
