@@ -115,8 +115,9 @@ def quarantine_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     a missing season, a code with no profile in any season, or no profile
     for the requested season."""
     req = normalized_requests(requests)
-    known = bounded_broadcast(profiles.select("team").distinct(), PROFILE_BROADCAST_ROWS)
     keys = bounded_broadcast(profiles.select("team", "season"), PROFILE_BROADCAST_ROWS)
+    # From the cached keys, so that the plays behind the profiles are read once.
+    known = bounded_broadcast(keys.select("team").distinct(), PROFILE_BROADCAST_ROWS)
     flagged = (req
                .join(known.select(F.col("team").alias("team_a"), F.lit(True).alias("known_a")),
                      "team_a", "left")
