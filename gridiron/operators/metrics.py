@@ -126,7 +126,8 @@ def _cumulative(counts: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
     """Per (model, score): running positives (tp) and negatives (fp) at or
     above the score, its 1-based point number in descending score order,
     and the model's totals P and N."""
-    g = counts.withColumn("bucket", _bucket(F.col("threshold"), buckets))
+    # Read twice, and far smaller than the log of scores behind them.
+    g = counts.withColumn("bucket", _bucket(F.col("threshold"), buckets)).cache()
     per_bucket = g.groupBy("model_id", "bucket").agg(
         F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"), F.count(F.lit(1)).alias("bnum"))
     higher = Window.partitionBy("model_id").orderBy(F.desc("bucket")).rowsBetween(
