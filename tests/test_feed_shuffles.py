@@ -1,5 +1,8 @@
-"""How often the play feed is shuffled."""
+"""How often the play feed is shuffled, and how its tables are stored."""
 
+from pathlib import Path
+
+from gridiron.plans import storage
 from gridiron.sources import feed
 from gridiron.sources.tables import read_plays
 
@@ -10,3 +13,11 @@ def test_versions_are_shuffled_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
     # Scan tasks drop repeats before the shuffle.
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_a_season_is_not_scattered_over_files(spark, sf0001, tmp_path):
+    source = tmp_path / "data"
+    read_plays(spark, sf0001).repartition(4).write.parquet(str(source / "plays.parquet"))
+    storage.ingest_plays(spark, str(source), str(tmp_path / "typed"))
+    seasons = list(Path(tmp_path / "typed").glob("season=*"))
+    assert seasons and all(len(list(s.glob("*.parquet"))) == 1 for s in seasons)
