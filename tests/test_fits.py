@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridiron.operators import models
 from gridiron.operators import scoring as sc
 from gridiron.operators import variants as va
 from gridiron.plans import features, jobs, retraining, training
@@ -173,3 +174,9 @@ def test_retraining_stores_a_better_model_once(spark, league, parts, tmp_path):
     model = sc.load_stored_model(spark.read.parquet(table_path(store, "model_versions")),
                                  spark.read.parquet(table_path(store, "model_weights")), ids[5])
     assert len(model.features) == 24
+
+
+def test_large_training_parts_are_spread_over_tasks(spark):
+    rows = models.sized(spark.range(100_000), 100_000)
+    assert rows.rdd.getNumPartitions() >= 5
+    assert models.sized(spark.range(2_000), 2_000).rdd.getNumPartitions() == 1
