@@ -15,6 +15,23 @@ def test_versions_are_shuffled_once(spark, sf0001):
     assert plan.count("WindowGroupLimit") == 2
 
 
+def test_large_scan_tasks_sort_only_crowded_plays(spark, sf0001):
+    plays = read_plays(spark, sf0001)
+    one = plays.limit(1).crossJoin(spark.range(2000)).drop("id")
+    rows = plays.unionByName(one)
+
+    def sorts_before_shuffle(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan[plan.rindex("Exchange hashpartitioning"):].count("Sort [")
+
+    alone = feed.latest_per_play(plays, sorted_in_scan=100)
+    crowded = feed.latest_per_play(rows, sorted_in_scan=100, crowd=1000)
+    assert sorts_before_shuffle(alone) == 0
+    assert sorts_before_shuffle(crowded) > 0
+    assert alone.exceptAll(feed.latest_per_play(plays)).isEmpty()
+    assert crowded.count() == alone.count() and crowded.exceptAll(alone).isEmpty()
+
+
 def test_a_season_is_not_scattered_over_files(spark, sf0001, tmp_path):
     source = tmp_path / "data"
     read_plays(spark, sf0001).repartition(4).write.parquet(str(source / "plays.parquet"))
